@@ -23,9 +23,13 @@ def vessel_flags(reports: DataFrame) -> DataFrame:
     """One row per vessel: the smallest non-NULL country of its rows, else NULL.
 
     A vessel whose MID is listed under two spellings is thereby counted once,
-    under the spelling that sorts first in code-point order.
+    under the spelling that sorts first in code-point order. Distinct
+    (vessel, country) pairs are formed first with a hash aggregate, so the
+    string minimum, which Spark can only sort-aggregate, sees one or two rows
+    per vessel instead of every report.
     """
-    return reports.groupBy("mmsi").agg(F.min("country").alias("country"))
+    pairs = reports.select("mmsi", "country").distinct()
+    return pairs.groupBy("mmsi").agg(F.min("country").alias("country"))
 
 
 def vessels_per_flag(reports: DataFrame) -> DataFrame:
@@ -68,24 +72,41 @@ def avg_speed(reports: DataFrame, factor: float = KMH_PER_KNOT) -> DataFrame:
     )
 
 
+def _per_vessel(reports: DataFrame, factor: float) -> DataFrame:
+    """Per vessel: smallest country, reports, first and last ts, unrounded mean speed.
+
+    Two levels: a hash aggregate per (vessel, country) with numeric buffers
+    reduces every report map-side; the per-vessel step, which needs the
+    string minimum, then runs over one or two rows per vessel.
+    """
+    speed = F.col("speed") * F.lit(factor)
+    by_country = reports.groupBy("mmsi", "country").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("ts").alias("t0"),
+        F.max("ts").alias("t1"),
+        F.sum(speed).alias("speed_sum"),
+        F.count(speed).alias("speed_n"),
+    )
+    return by_country.groupBy("mmsi").agg(
+        F.min("country").alias("country"),
+        F.sum("n").alias("reports"),
+        F.min("t0").alias("first_ts"),
+        F.max("t1").alias("last_ts"),
+        (F.sum("speed_sum") / F.sum("speed_n")).alias("mean_speed"),
+    )
+
+
 def vessel_summary(reports: DataFrame, factor: float = KMH_PER_KNOT) -> DataFrame:
     """One row per vessel: flag, reports, first and last time seen, mean speed."""
-    return reports.groupBy("mmsi").agg(
-        F.min("country").alias("country"),
-        F.count(F.lit(1)).alias("reports"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.round(F.avg(F.col("speed") * F.lit(factor)), 2).alias("avg_speed_kmh"),
+    return _per_vessel(reports, factor).select(
+        "mmsi", "country", "reports", "first_ts", "last_ts",
+        F.round("mean_speed", 2).alias("avg_speed_kmh"),
     )
 
 
 def flag_speed_summary(reports: DataFrame, factor: float = KMH_PER_KNOT) -> DataFrame:
     """Per flag: vessels, reports and the mean and maximum of vessels' mean speeds."""
-    per_vessel = reports.groupBy("mmsi").agg(
-        F.min("country").alias("country"),
-        F.count(F.lit(1)).alias("reports"),
-        F.avg(F.col("speed") * F.lit(factor)).alias("mean_speed"),
-    )
+    per_vessel = _per_vessel(reports, factor)
     return per_vessel.groupBy("country").agg(
         F.count(F.lit(1)).alias("vessel_count"),
         F.sum("reports").alias("report_count"),

@@ -3,9 +3,9 @@
 A vessel's fixes are never gathered in one task. The deterministic forms use
 ``min``/``max`` over a struct, which Spark combines map-side, so the shuffle
 carries one partial row per vessel and input partition. The tie-preserving
-form finds each vessel's end times with the same kind of aggregate and then
-picks the rows at those times with an equi-join, which adaptive execution can
-split when one vessel is hot.
+form finds each vessel's end times with the same kind of aggregate, picks the
+rows at those times with one equi-join, which adaptive execution can split
+when one vessel is hot, and pairs them up per vessel.
 """
 
 from __future__ import annotations
@@ -72,33 +72,40 @@ def vessel_displacement(reports: DataFrame) -> DataFrame:
     largest non-NULL ``ts``. Each pair of a first and a last fix gives a row,
     so k tied first and m tied last fixes give k x m rows. ``country`` is the
     first fix's. Largest distance first.
+
+    The end times come from a map-side-combined aggregate; one join back to
+    the reports then keeps only rows at those times, and each vessel's end
+    rows (the k + m rows its output pairs up) are paired after a shuffle of
+    those few rows.
     """
     bounds = reports.groupBy("mmsi").agg(
         F.min("ts").alias("t_first"),
         F.max("ts").alias("t_last"),
         F.count_if(F.col("ts").isNull()).alias("untimed"),
     )
+    is_first = (F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)
+    is_last = F.col("ts") == F.col("t_last")
     fixes = reports.select("mmsi", "ts", "lat", "lon", "country")
-    ends = fixes.join(bounds, "mmsi").where(
-        ((F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)) | (F.col("ts") == F.col("t_last"))
-    )
-    first = ends.where((F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)).select(
-        "mmsi",
-        F.col("ts").alias("first_ts"),
-        F.col("lat").alias("first_lat"),
-        F.col("lon").alias("first_lon"),
-        "country",
+    ends = fixes.join(bounds, "mmsi").where(is_first | is_last)
+    paired = ends.groupBy("mmsi").agg(
+        F.collect_list(F.when(is_first, F.struct("ts", "lat", "lon", "country"))).alias("firsts"),
+        F.collect_list(F.when(is_last, F.struct("ts", "lat", "lon"))).alias("lasts"),
     )
-    last = ends.where(F.col("ts") == F.col("t_last")).select(
-        "mmsi",
-        F.col("ts").alias("last_ts"),
-        F.col("lat").alias("last_lat"),
-        F.col("lon").alias("last_lon"),
+    rows = paired.select("mmsi", F.explode("firsts").alias("f"), "lasts").select(
+        "mmsi", "f", F.explode("lasts").alias("l")
     )
     return (
-        first.join(last, "mmsi")
-        .withColumn("distance_km", _distance())
-        .select(*DISPLACEMENT_COLUMNS)
+        rows.select(
+            "mmsi",
+            F.col("f.ts").alias("first_ts"),
+            F.col("f.lat").alias("first_lat"),
+            F.col("f.lon").alias("first_lon"),
+            F.col("f.country").alias("country"),
+            F.col("l.ts").alias("last_ts"),
+            F.col("l.lat").alias("last_lat"),
+            F.col("l.lon").alias("last_lon"),
+            _distance("f.lat", "f.lon", "l.lat", "l.lon").alias("distance_km"),
+        )
         .orderBy(F.desc("distance_km"), "mmsi")
     )
 
