@@ -33,6 +33,13 @@ def work_root(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one input, so a rerun replaces its own output."""
-    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    """A stable folder for one job over one input, so a rerun replaces its own output.
+
+    The key includes the package version, so a stream checkpoint written by a
+    release with another state layout is never resumed by this one.
+    """
+    from wakeline import __version__
+
+    key = f"{__version__}|{source.rstrip('/')}"
+    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/wakeline/{job}-{digest}"

@@ -1,26 +1,37 @@
 """Streaming jobs: the batch analyses kept current as message files arrive.
 
-Each ``stream_*`` job of ``(spark, tables_dir)`` streams the message files
-under ``tables_dir`` (``ais_messages.parquet``, a file or a folder of files)
-with the flag lookup and watch lists read as static tables. It processes
+Each ``stream_*`` job of ``(spark, tables_dir)`` streams the message files of
+``tables_dir`` (``ais_messages.parquet``, a file or a folder of files) with
+the flag lookup and watch lists read as static tables. It processes
 everything available, checkpointing under the session's shared folder, and
 returns the resulting table. Run again, it resumes from its checkpoint and
 picks up only files that arrived since.
 
-The ``run_*`` functions take explicit source, output and checkpoint paths
-and a trigger, for deployment as long-running queries.
+The ``run_*`` functions take an explicit source folder, output and
+checkpoint and a trigger, for deployment as long-running queries.
+
+Stateless jobs append to a Parquet file sink, which commits each batch
+exactly once. Running aggregates keep their state in Spark's state store
+(part of the checkpoint) and publish the whole current result as one
+snapshot per micro-batch; because the state is per vessel or per cell and
+time, not per message, the final table does not depend on arrival order or
+batch boundaries.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.geo import haversine_km
 from wakeline.functions.ids import POSITION_REPORT_TYPES, is_ship_id
 from wakeline.functions.times import parse_message_time, utc_hour
 from wakeline.operators import enrich, quality, search, tracks
 from wakeline.operators.fleet import KMH_PER_KNOT
 from wakeline.operators.layers import with_cells
+from wakeline.operators.positions import position_reports
 from wakeline.plans import common
 from wakeline.plans.search import DEFAULT_BOX, DEFAULT_FLAG_TEXT
 from wakeline.sources import schemas, snapshots
@@ -30,21 +41,55 @@ from wakeline.streaming import feeds
 
 POSITION_REPORT = "position_report"
 
-
-def _paths(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str, str]:
-    base = job_dir(spark, job, tables_dir)
-    source = Tables(spark, tables_dir).path(schemas.MESSAGES_TABLE)
-    return source, f"{base}/output", f"{base}/checkpoint"
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def stream_position_reports(messages: DataFrame, flags: DataFrame) -> DataFrame:
-    """Position reports of a message stream, exactly as the batch preparation makes them."""
-    from wakeline.operators.positions import position_reports
-
+    """Position reports of a message stream, made exactly as the batch preparation makes them."""
     return position_reports(quality.clean_messages(enrich.with_flags(enrich.with_mid(messages), flags)))
 
 
-# Cleaning stream: position reports and rejects in one sink, partitioned by outcome.
+def run_append(
+    spark: SparkSession,
+    source: str,
+    transform: Transform,
+    output: str,
+    checkpoint: str,
+    partition_by=None,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
+):
+    """Stream ``source`` through ``transform`` and append the rows to ``output``."""
+    messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
+    return feeds.append_to_files(
+        transform(messages), output, checkpoint, partition_by=partition_by, once=once, interval=interval
+    )
+
+
+def run_aggregate(
+    spark: SparkSession,
+    source: str,
+    state: Transform,
+    finish: Transform,
+    output: str,
+    checkpoint: str,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str | None = None,
+):
+    """Keep ``finish(state(stream))`` published under ``output`` as files arrive."""
+    messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
+    return feeds.publish_each_batch(state(messages), output, checkpoint, finish, once=once, interval=interval)
+
+
+def read_published(spark: SparkSession, output: str, empty: DataFrame) -> DataFrame:
+    """The newest published result, or ``empty`` when nothing has arrived yet."""
+    snapshot = snapshots.latest_snapshot(spark, output)
+    return empty if snapshot is None else spark.read.parquet(snapshot)
+
+
+# Cleaning: position reports and quarantined rows in one sink, partitioned by outcome.
 
 
 def labelled_stream(messages: DataFrame, flags: DataFrame) -> DataFrame:
@@ -62,12 +107,10 @@ def labelled_stream(messages: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def run_cleaning(spark: SparkSession, source: str, flags: DataFrame, output: str, checkpoint: str,
-                 once: bool = True, max_files_per_trigger: int | None = None, interval: str | None = None):
-    """Land position reports and quarantined rows of arriving files, exactly once."""
-    messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
-    return feeds.append_to_files(
-        labelled_stream(messages, flags), output, checkpoint, partition_by=["outcome"], once=once, interval=interval
+def run_cleaning(spark: SparkSession, source: str, flags: DataFrame, output: str, checkpoint: str, **trigger):
+    """Land position reports and quarantined rows of arriving files, each exactly once."""
+    return run_append(
+        spark, source, lambda m: labelled_stream(m, flags), output, checkpoint, partition_by=["outcome"], **trigger
     )
 
 
@@ -83,75 +126,38 @@ def read_landed_rejects(spark: SparkSession, output: str) -> DataFrame:
     return rows.select(*quality.REJECT_COLUMNS, F.col("outcome").alias("reason"))
 
 
-def _cleaning(spark: SparkSession, tables_dir: str) -> str:
-    source, output, checkpoint = _paths(spark, "stream_cleaning", tables_dir)
-    run_cleaning(spark, source, Tables(spark, tables_dir).flags(), output, checkpoint)
-    return output
-
-
-def stream_clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean arriving messages continuously and append position reports to the landed table."""
-    return read_landed_positions(spark, _cleaning(spark, tables_dir))
-
-
-def stream_cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine arriving messages that fail cleaning, each with its reason."""
-    return read_landed_rejects(spark, _cleaning(spark, tables_dir))
-
-
 # Alert feeds: stateless filters appended to a sink.
 
 
-def stream_area_alerts(
-    spark: SparkSession,
-    tables_dir: str,
-    text: str = DEFAULT_FLAG_TEXT,
-    lat_min: float = DEFAULT_BOX[0],
-    lat_max: float = DEFAULT_BOX[1],
-    lon_min: float = DEFAULT_BOX[2],
-    lon_max: float = DEFAULT_BOX[3],
-) -> DataFrame:
-    """Alert on arriving position reports of a flag inside a watched box."""
-    source, output, checkpoint = _paths(spark, "stream_area_alerts", tables_dir)
-    reports = stream_position_reports(feeds.read_message_stream(spark, source), Tables(spark, tables_dir).flags())
-    alerts = search.search_bbox(search.search_flag(reports, text), lat_min, lat_max, lon_min, lon_max)
-    feeds.append_to_files(alerts, output, checkpoint)
-    return feeds.read_appended(spark, output)
+def area_alerts(reports: DataFrame, text: str, lat_min: float, lat_max: float, lon_min: float, lon_max: float):
+    return search.search_bbox(search.search_flag(reports, text), lat_min, lat_max, lon_min, lon_max)
 
 
-def stream_watch_list_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alert on arriving position reports of vessels on any watch list, tagged with the list."""
-    source, output, checkpoint = _paths(spark, "stream_watch_list_hits", tables_dir)
-    t = Tables(spark, tables_dir)
-    reports = stream_position_reports(feeds.read_message_stream(spark, source), t.flags())
-    feeds.append_to_files(search.watch_list_hits(reports, t.watch_lists()), output, checkpoint)
-    return feeds.read_appended(spark, output)
+def run_area_alerts(spark, source, flags, output, checkpoint, text=DEFAULT_FLAG_TEXT, box=DEFAULT_BOX, **trigger):
+    """Append arriving position reports of a flag inside a box to ``output``."""
+    return run_append(
+        spark, source, lambda m: area_alerts(stream_position_reports(m, flags), text, *box), output, checkpoint,
+        **trigger,
+    )
 
 
-# Running aggregates: state in the state store, the table published per batch.
+def run_watch_list_hits(spark, source, flags, watch_lists, output, checkpoint, **trigger):
+    """Append arriving position reports of listed vessels, tagged with each list, to ``output``."""
+    return run_append(
+        spark, source, lambda m: search.watch_list_hits(stream_position_reports(m, flags), watch_lists),
+        output, checkpoint, **trigger,
+    )
 
 
-def _aggregate(spark: SparkSession, tables_dir: str, job: str, build, finish) -> DataFrame:
-    source, output, checkpoint = _paths(spark, job, tables_dir)
-    reports = stream_position_reports(feeds.read_message_stream(spark, source), Tables(spark, tables_dir).flags())
-    feeds.publish_each_batch(build(reports), output, checkpoint, finish)
-    snapshot = snapshots.latest_snapshot(spark, output)
-    if snapshot is None:
-        return finish(build(common.position_reports(spark, tables_dir)).limit(0))
-    return spark.read.parquet(snapshot)
+# Running aggregates: state in the state store, the result published per batch.
 
 
 def vessel_flag_state(reports: DataFrame) -> DataFrame:
     return reports.groupBy("mmsi").agg(F.min("country").alias("country"))
 
 
-def flag_counts(vessels: DataFrame) -> DataFrame:
-    return vessels.groupBy("country").agg(F.count(F.lit(1)).alias("vessel_count"))
-
-
-def stream_vessels_per_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct vessels per flag kept current; a vessel moves when a smaller country arrives."""
-    return _aggregate(spark, tables_dir, "stream_vessels_per_flag", vessel_flag_state, flag_counts)
+def flag_counts(state: DataFrame) -> DataFrame:
+    return state.groupBy("country").agg(F.count(F.lit(1)).alias("vessel_count"))
 
 
 def speed_state(reports: DataFrame, factor: float = KMH_PER_KNOT) -> DataFrame:
@@ -166,11 +172,6 @@ def mean_speeds(state: DataFrame) -> DataFrame:
     return state.select("mmsi", F.round(F.col("total") / F.col("n"), 2).alias("avg_speed_kmh"))
 
 
-def stream_avg_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean reported speed per vessel kept current, rounded only in the output."""
-    return _aggregate(spark, tables_dir, "stream_avg_speed", speed_state, mean_speeds)
-
-
 def latest_state(reports: DataFrame) -> DataFrame:
     timed = F.when(F.col("ts").isNotNull(), F.struct(*tracks.FIX_ORDER))
     return reports.groupBy("mmsi").agg(F.max(timed).alias("fix"), F.min("country").alias("country"))
@@ -182,11 +183,6 @@ def latest_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel's latest position, upserted as messages arrive; late rows win only by time."""
-    return _aggregate(spark, tables_dir, "stream_latest_position", latest_state, latest_rows)
-
-
 def ends_state(reports: DataFrame) -> DataFrame:
     timed = F.when(F.col("ts").isNotNull(), F.struct("ts", "lat", "lon"))
     return reports.groupBy("mmsi").agg(
@@ -195,8 +191,6 @@ def ends_state(reports: DataFrame) -> DataFrame:
 
 
 def displacement_rows(state: DataFrame) -> DataFrame:
-    from wakeline.functions.geo import haversine_km
-
     return state.where(F.col("first").isNotNull()).select(
         "mmsi",
         F.col("first.ts").alias("first_ts"),
@@ -210,12 +204,8 @@ def displacement_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def stream_vessel_displacement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each vessel's first and last fix and displacement, whatever the arrival order."""
-    return _aggregate(spark, tables_dir, "stream_vessel_displacement", ends_state, displacement_rows)
-
-
 def hourly_state(reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+    """Per UTC hour, cell and vessel: reports so far. Distinct vessels follow from it exactly."""
     timed = reports.where(F.col("ts").isNotNull()).withColumn("hour", utc_hour("ts"))
     return (
         with_cells(timed, cell_deg)
@@ -230,9 +220,95 @@ def hourly_cells(state: DataFrame) -> DataFrame:
     )
 
 
+# Named running aggregates: (state of the reports, shaping of the published table).
+AGGREGATES = {
+    "vessels_per_flag": (vessel_flag_state, flag_counts),
+    "avg_speed": (speed_state, mean_speeds),
+    "latest_position": (latest_state, latest_rows),
+    "vessel_displacement": (ends_state, displacement_rows),
+    "hourly_density": (hourly_state, hourly_cells),
+}
+
+
+def run_report_aggregate(spark, name: str, source: str, flags: DataFrame, output: str, checkpoint: str, **trigger):
+    """Keep one of ``AGGREGATES`` over the position reports of arriving files."""
+    state, finish = AGGREGATES[name]
+    return run_aggregate(
+        spark, source, lambda m: state(stream_position_reports(m, flags)), finish, output, checkpoint, **trigger
+    )
+
+
+# Jobs of (spark, tables_dir).
+
+
+def _paths(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str, str]:
+    base = job_dir(spark, job, tables_dir)
+    source = Tables(spark, tables_dir).path(schemas.MESSAGES_TABLE)
+    return source, f"{base}/output", f"{base}/checkpoint"
+
+
+def _cleaning(spark: SparkSession, tables_dir: str) -> str:
+    source, output, checkpoint = _paths(spark, "stream_cleaning", tables_dir)
+    run_cleaning(spark, source, Tables(spark, tables_dir).flags(), output, checkpoint)
+    return output
+
+
+def stream_clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean arriving messages continuously and append position reports to the landed table."""
+    return read_landed_positions(spark, _cleaning(spark, tables_dir))
+
+
+def stream_cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine arriving messages that fail cleaning, each with its reason."""
+    return read_landed_rejects(spark, _cleaning(spark, tables_dir))
+
+
+def stream_area_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert on arriving position reports of a flag inside a watched box."""
+    source, output, checkpoint = _paths(spark, "stream_area_alerts", tables_dir)
+    run_area_alerts(spark, source, Tables(spark, tables_dir).flags(), output, checkpoint)
+    return feeds.read_appended(spark, output)
+
+
+def stream_watch_list_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert on arriving position reports of vessels on any watch list, tagged with the list."""
+    source, output, checkpoint = _paths(spark, "stream_watch_list_hits", tables_dir)
+    t = Tables(spark, tables_dir)
+    run_watch_list_hits(spark, source, t.flags(), t.watch_lists(), output, checkpoint)
+    return feeds.read_appended(spark, output)
+
+
+def _aggregate_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    source, output, checkpoint = _paths(spark, f"stream_{name}", tables_dir)
+    run_report_aggregate(spark, name, source, Tables(spark, tables_dir).flags(), output, checkpoint)
+    state, finish = AGGREGATES[name]
+    empty = finish(state(common.position_reports(spark, tables_dir))).limit(0)
+    return read_published(spark, output, empty)
+
+
+def stream_vessels_per_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct vessels per flag kept current; a vessel moves when a smaller country arrives."""
+    return _aggregate_job(spark, tables_dir, "vessels_per_flag")
+
+
+def stream_avg_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean reported speed per vessel kept current, rounded only in the output."""
+    return _aggregate_job(spark, tables_dir, "avg_speed")
+
+
+def stream_latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel's latest position, upserted as messages arrive; late rows win only by time."""
+    return _aggregate_job(spark, tables_dir, "latest_position")
+
+
+def stream_vessel_displacement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vessel's first and last fix and displacement, whatever the arrival order."""
+    return _aggregate_job(spark, tables_dir, "vessel_displacement")
+
+
 def stream_hourly_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly grid-cell traffic kept current; late rows count in the hour of their time."""
-    return _aggregate(spark, tables_dir, "stream_hourly_density", hourly_state, hourly_cells)
+    return _aggregate_job(spark, tables_dir, "hourly_density")
 
 
 STREAM_AREA_ALERTS_SQL = common.POSITION_REPORTS_CTE + """
