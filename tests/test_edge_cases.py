@@ -238,3 +238,31 @@ def test_named_areas_match_brute_force(spark, reports):
     assert got == sorted(expected)
     traffic = {r.area_id: r.fixes for r in areas.area_traffic(areas.match_areas(reports, boxes), boxes).collect()}
     assert traffic == {1: 2, 2: 2, 3: 0, 4: 9, 5: 0, 6: 1}
+
+
+def test_sources_fold_left_to_right_on_mid(spark, feed_dir, scratch):
+    from wakeline.sources.readers import read_joined_sources
+
+    with open(os.path.join(scratch, "flags.csv"), "w") as fh:
+        fh.write("mid,country\n257,Norway\n258,Norway\n219,Denmark\n")
+    with open(os.path.join(scratch, "regions.csv"), "w") as fh:
+        fh.write("mid,region\n257,Europe\n219,Europe\n")
+    joined = read_joined_sources(
+        spark, os.path.join(feed_dir, "feed.csv"),
+        [os.path.join(scratch, "flags.csv"), os.path.join(scratch, "regions.csv")], fmt="csv",
+    )
+    assert joined.columns[-3:] == ["mid", "country", "region"]
+    row = joined.where(F.col("id") == "4").first()
+    assert (row.mid, row.country, row.region) == (258, "Norway", None)
+    assert joined.count() == 21
+    only_messages = read_joined_sources(spark, os.path.join(feed_dir, "feed.csv"), [], fmt="csv")
+    assert "mid" in only_messages.columns and "country" not in only_messages.columns
+
+
+def test_first_and_last_fixes_keep_ties(reports):
+    firsts = sorted(int(r.id) for r in tracks.first_fixes(reports).collect())
+    lasts = sorted(int(r.id) for r in tracks.last_fixes(reports).collect())
+    assert firsts == [1, 4, 6, 7, 10]
+    assert lasts == [3, 4, 6, 7, 9, 10]
+    one = {r.mmsi: r.distance_km for r in tracks.vessel_displacement(reports, ties="one").collect()}
+    assert one[219000003] == 111.2 and one[799000004] == 0.0

@@ -6,13 +6,13 @@ import io
 import pytest
 
 import oracle
-from wakeline.plans import areas, fleet, layers, preparation, search, tracks
+from wakeline.plans import areas, fleet, layers, preparation, receivers, search, tracks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
 LAZY_JOBS = [
     (m, name)
-    for m in (preparation, fleet, tracks, search, layers, areas)
+    for m in (preparation, fleet, tracks, search, layers, areas, receivers)
     for name in dir(m)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[:-4].lower())
 ]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +48,15 @@ def with_flags(messages: DataFrame, flags: DataFrame) -> DataFrame:
     return joined.select("message.*", *[F.col(f"lookup.`{c}`") for c in extra])
 
 
+def with_lookups(messages: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame:
+    """Derive ``mid`` and left-join each lookup on it in turn, left to right.
+
+    With no lookups the messages come back with ``mid`` only. Lookup columns
+    that clash with columns already present are rejected, as in ``with_flags``.
+    """
+    return reduce(with_flags, lookups, with_mid(messages))
+
+
 def mid_matches(messages: DataFrame, flags: DataFrame) -> DataFrame:
     """Messages whose MID has at least one lookup row, whatever its country."""
     keys = flags.select(F.col("mid").alias("_mid")).distinct()

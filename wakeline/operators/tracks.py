@@ -64,9 +64,45 @@ def vessel_displacement_single(reports: DataFrame) -> DataFrame:
     )
 
 
-def vessel_displacement(reports: DataFrame) -> DataFrame:
+def track_end_fixes(reports: DataFrame) -> DataFrame:
+    """Each vessel's rows at its first and at its last time, flagged ``is_first`` / ``is_last``.
+
+    First fixes are the rows at the smallest ``ts``, and a vessel with any
+    NULL ``ts`` has none; last fixes are the rows at the largest non-NULL
+    ``ts``. All tied rows are kept. The end times come from an aggregate
+    combined map-side, and one equi-join picks the rows at those times.
+    """
+    bounds = reports.groupBy("mmsi").agg(
+        F.min("ts").alias("t_first"),
+        F.max("ts").alias("t_last"),
+        F.count_if(F.col("ts").isNull()).alias("untimed"),
+    )
+    is_first = (F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)
+    is_last = F.col("ts") == F.col("t_last")
+    return (
+        reports.join(bounds, "mmsi")
+        .where(is_first | is_last)
+        .withColumns({"is_first": is_first, "is_last": is_last})
+        .drop("t_first", "t_last", "untimed")
+    )
+
+
+def first_fixes(reports: DataFrame) -> DataFrame:
+    """Every row at each vessel's first time; vessels with a NULL time have none."""
+    return track_end_fixes(reports).where("is_first").drop("is_first", "is_last")
+
+
+def last_fixes(reports: DataFrame) -> DataFrame:
+    """Every row at each vessel's last non-NULL time."""
+    return track_end_fixes(reports).where("is_last").drop("is_first", "is_last")
+
+
+def vessel_displacement(reports: DataFrame, ties: str = "all") -> DataFrame:
     """First-to-last distance with every tied end fix kept.
 
+    With ``ties="one"`` this is ``vessel_displacement_single``: one row per
+    vessel, ties broken by ``(ts, lat, lon)``, NULL times ignored.
+
     A vessel's first fixes are its rows at its smallest ``ts``; a vessel with
     any NULL ``ts`` has none and is absent. Its last fixes are its rows at its
     largest non-NULL ``ts``. Each pair of a first and a last fix gives a row,
@@ -78,18 +114,14 @@ def vessel_displacement(reports: DataFrame) -> DataFrame:
     rows (the k + m rows its output pairs up) are paired after a shuffle of
     those few rows.
     """
-    bounds = reports.groupBy("mmsi").agg(
-        F.min("ts").alias("t_first"),
-        F.max("ts").alias("t_last"),
-        F.count_if(F.col("ts").isNull()).alias("untimed"),
-    )
-    is_first = (F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)
-    is_last = F.col("ts") == F.col("t_last")
-    fixes = reports.select("mmsi", "ts", "lat", "lon", "country")
-    ends = fixes.join(bounds, "mmsi").where(is_first | is_last)
+    if ties == "one":
+        return vessel_displacement_single(reports).orderBy(F.desc("distance_km"), "mmsi")
+    if ties != "all":
+        raise ValueError("ties must be 'all' or 'one'")
+    ends = track_end_fixes(reports.select("mmsi", "ts", "lat", "lon", "country"))
     paired = ends.groupBy("mmsi").agg(
-        F.collect_list(F.when(is_first, F.struct("ts", "lat", "lon", "country"))).alias("firsts"),
-        F.collect_list(F.when(is_last, F.struct("ts", "lat", "lon"))).alias("lasts"),
+        F.collect_list(F.when(F.col("is_first"), F.struct("ts", "lat", "lon", "country"))).alias("firsts"),
+        F.collect_list(F.when(F.col("is_last"), F.struct("ts", "lat", "lon"))).alias("lasts"),
     )
     rows = paired.select("mmsi", F.explode("firsts").alias("f"), "lasts").select(
         "mmsi", "f", F.explode("lasts").alias("l")

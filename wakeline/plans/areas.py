@@ -34,9 +34,15 @@ def area_vessel_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.area_vessel_visits(matches)
 
 
-def area_vessels_per_flag(spark: SparkSession, tables_dir: str, area_name: str = DEFAULT_AREA) -> DataFrame:
-    """Distinct vessels per flag state among the reports inside one named area."""
-    matches, _ = _matches(spark, tables_dir, F.col("area_name") == F.lit(area_name))
+def area_vessels_per_flag(
+    spark: SparkSession, tables_dir: str, area_id: int | None = None, area_name: str = DEFAULT_AREA
+) -> DataFrame:
+    """Distinct vessels per flag state among the reports inside one named area.
+
+    The area is ``area_id`` when given, else the area called ``area_name``.
+    """
+    chosen = F.col("area_id") == F.lit(area_id) if area_id is not None else F.col("area_name") == F.lit(area_name)
+    matches, _ = _matches(spark, tables_dir, chosen)
     return fleet.vessels_per_flag(matches)
 
 

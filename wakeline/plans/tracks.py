@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import search, tracks
+from wakeline.operators import gaps, search, tracks
 from wakeline.operators.ranking import top_k
 from wakeline.plans import common
 
@@ -89,6 +89,11 @@ def watch_list_displacement(spark: SparkSession, tables_dir: str, list_name: str
     return tracks.vessel_displacement_single(reports)
 
 
+def vessel_track_gaps(spark: SparkSession, tables_dir: str, min_gap_hours: float = gaps.DEFAULT_GAP_HOURS) -> DataFrame:
+    """Silences longer than ``min_gap_hours`` between each vessel's consecutive timed reports."""
+    return gaps.vessel_track_gaps(common.position_reports(spark, tables_dir), min_gap_hours)
+
+
 _DIST = common.round2_sql(common.haversine_sql("f.lat", "f.lon", "l.lat", "l.lon"))
 
 VESSEL_DISPLACEMENT_SQL = common.POSITION_REPORTS_CTE + f"""
@@ -173,3 +178,12 @@ WATCH_LIST_DISPLACEMENT_SQL = _SINGLE + """
 SELECT * FROM single
 WHERE mmsi IN (SELECT mmsi FROM watch_lists WHERE list_name = 'tanker_watch' AND mmsi IS NOT NULL)
 """
+
+VESSEL_TRACK_GAPS_SQL = common.POSITION_REPORTS_CTE + """
+, o AS (
+    SELECT mmsi, lag(ts) OVER (PARTITION BY mmsi ORDER BY ts) AS gap_start, ts AS gap_end
+    FROM p WHERE ts IS NOT NULL
+)
+SELECT mmsi, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 / 3600.0 AS gap_hours
+FROM o WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 12 * 3600.0
+"""

@@ -139,6 +139,28 @@ def read_search_areas(
     )
 
 
+def read_joined_sources(
+    spark: SparkSession,
+    messages_path: str,
+    lookup_paths: Iterable[str] = (),
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read the message feed and any number of MID lookups, joined left to right on ``mid``.
+
+    The first lookup is normally the flag table; further lookups keyed by
+    MID add their columns in turn.
+    """
+    from wakeline.operators.enrich import with_lookups
+
+    keyed = StructType([schemas.FLAG_SCHEMA["mid"]])
+    lookups = [
+        read_table(spark, p, schemas.FLAG_SCHEMA if i == 0 else keyed, fmt, options, required=("mid",))
+        for i, p in enumerate(lookup_paths)
+    ]
+    return with_lookups(read_messages(spark, messages_path, fmt, options), lookups)
+
+
 class Tables:
     """The four input tables of one folder, each read lazily by name.
 
