@@ -9,6 +9,7 @@ import pytest
 
 import oracle
 from wakeline.plans import fleet, layers, preparation, tracks
+from wakeline.sources import snapshots
 from wakeline.sources.readers import read_flags, read_watch_lists
 from wakeline.streaming import jobs
 
@@ -71,12 +72,28 @@ def test_running_aggregates_ignore_arrival_order(spark, pieces, flags, name):
     newest_first = list(reversed(pieces))
     land(newest_first[:4], landing, 0)
     jobs.run_report_aggregate(spark, name, landing, flags, output, checkpoint, max_files_per_trigger=2)
+    jobs.compact(spark, name, output)
     land(newest_first[4:], landing, 4)
     jobs.run_report_aggregate(spark, name, landing, flags, output, checkpoint, max_files_per_trigger=1)
-    result = jobs.read_published(spark, output, None)
+    result = jobs.read_aggregate(spark, name, output)
     oracle.assert_matches(result, AGGREGATE_SQL[name], oracle.data_dir(SCALE))
 
 
+def test_hourly_density_with_watermark_in_arrival_order(spark, pieces, flags):
+    base = tempfile.mkdtemp(prefix="wakeline-stream-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    output, checkpoint = os.path.join(base, "out"), os.path.join(base, "ck")
+    land(pieces, landing, 0)
+    jobs.run_report_aggregate(
+        spark, "hourly_density", landing, flags, output, checkpoint,
+        watermark_hours=jobs.HOURLY_WATERMARK_HOURS, max_files_per_trigger=1,
+    )
+    result = jobs.read_aggregate(spark, "hourly_density", output)
+    oracle.assert_matches(result, layers.HOURLY_DENSITY_SQL, oracle.data_dir(SCALE))
+    assert len(snapshots.published(spark, f"{output}/log")) >= 6
+
+
 def test_watch_list_hits_and_area_alerts(spark, pieces, flags):
     tables_dir = oracle.data_dir(SCALE)
     watch = read_watch_lists(spark, os.path.join(tables_dir, "watch_lists.parquet"))

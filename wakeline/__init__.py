@@ -8,4 +8,4 @@ summaries, track ends and map layers, all with built-in Spark expressions.
 ``wakeline.streaming`` the same work over a stream of arriving files.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -63,6 +63,11 @@ def _published(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
+def published(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """All published snapshots of ``table`` as (version, path), oldest first."""
+    return _published(spark, table)
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """Path of the newest published snapshot, or None if there is none."""
     found = _published(spark, table)

@@ -12,10 +12,12 @@ checkpoint and a trigger, for deployment as long-running queries.
 
 Stateless jobs append to a Parquet file sink, which commits each batch
 exactly once. Running aggregates keep their state in Spark's state store
-(part of the checkpoint) and publish the whole current result as one
-snapshot per micro-batch; because the state is per vessel or per cell and
-time, not per message, the final table does not depend on arrival order or
-batch boundaries.
+(part of the checkpoint) and, in update mode, append only the keys each
+micro-batch changed to a change log; readers take each key's newest value,
+and ``compact`` folds the log into a base snapshot. Because the state is per
+vessel, or per hour, cell and vessel, and never per message, the final table
+does not depend on arrival order or batch boundaries. Hourly density evicts
+hours older than its watermark from the state store.
 """
 
 from __future__ import annotations
@@ -27,14 +29,14 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_km
 from wakeline.functions.ids import POSITION_REPORT_TYPES, is_ship_id
-from wakeline.functions.times import parse_message_time, utc_hour
+from wakeline.functions.times import parse_message_time
 from wakeline.operators import enrich, quality, search, tracks
 from wakeline.operators.fleet import KMH_PER_KNOT
 from wakeline.operators.layers import with_cells
 from wakeline.operators.positions import position_reports
 from wakeline.plans import common
 from wakeline.plans.search import DEFAULT_BOX, DEFAULT_FLAG_TEXT
-from wakeline.sources import schemas, snapshots
+from wakeline.sources import schemas
 from wakeline.sources.readers import Tables
 from wakeline.sources.workspace import job_dir
 from wakeline.streaming import feeds
@@ -71,22 +73,15 @@ def run_aggregate(
     spark: SparkSession,
     source: str,
     state: Transform,
-    finish: Transform,
     output: str,
     checkpoint: str,
     once: bool = True,
     max_files_per_trigger: int | None = None,
     interval: str | None = None,
 ):
-    """Keep ``finish(state(stream))`` published under ``output`` as files arrive."""
+    """Keep ``state(stream)`` current under ``output`` as a change log of updated keys."""
     messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
-    return feeds.publish_each_batch(state(messages), output, checkpoint, finish, once=once, interval=interval)
-
-
-def read_published(spark: SparkSession, output: str, empty: DataFrame) -> DataFrame:
-    """The newest published result, or ``empty`` when nothing has arrived yet."""
-    snapshot = snapshots.latest_snapshot(spark, output)
-    return empty if snapshot is None else spark.read.parquet(snapshot)
+    return feeds.append_changes(state(messages), f"{output}/log", checkpoint, once=once, interval=interval)
 
 
 # Cleaning: position reports and quarantined rows in one sink, partitioned by outcome.
@@ -149,7 +144,7 @@ def run_watch_list_hits(spark, source, flags, watch_lists, output, checkpoint, *
     )
 
 
-# Running aggregates: state in the state store, the result published per batch.
+# Running aggregates: state in the state store, changed keys appended per batch.
 
 
 def vessel_flag_state(reports: DataFrame) -> DataFrame:
@@ -204,13 +199,24 @@ def displacement_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def hourly_state(reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
-    """Per UTC hour, cell and vessel: reports so far. Distinct vessels follow from it exactly."""
-    timed = reports.where(F.col("ts").isNotNull()).withColumn("hour", utc_hour("ts"))
-    return (
-        with_cells(timed, cell_deg)
-        .groupBy("hour", "cell_lat", "cell_lon", "mmsi")
-        .agg(F.count(F.lit(1)).alias("fixes"))
+# Rows may arrive this many hours after their message time and still count in their hour.
+HOURLY_WATERMARK_HOURS = 72
+
+
+def hourly_state(reports: DataFrame, cell_deg: float = 1.0, watermark_hours: float | None = None) -> DataFrame:
+    """Per UTC hour, cell and vessel: reports so far. Distinct vessels follow from it exactly.
+
+    With ``watermark_hours`` the state of an hour is dropped once the newest
+    message time seen is that many hours past it, and rows later than that
+    are ignored; without it every hour is kept and any arrival order gives
+    the same table.
+    """
+    timed = reports.where(F.col("ts").isNotNull())
+    if watermark_hours is not None:
+        timed = timed.withWatermark("ts", f"{int(watermark_hours * 3600)} seconds")
+    hours = with_cells(timed, cell_deg).groupBy(F.window("ts", "1 hour").alias("w"), "cell_lat", "cell_lon", "mmsi")
+    return hours.agg(F.count(F.lit(1)).alias("fixes")).select(
+        F.col("w.start").alias("hour"), "cell_lat", "cell_lon", "mmsi", "fixes"
     )
 
 
@@ -220,22 +226,46 @@ def hourly_cells(state: DataFrame) -> DataFrame:
     )
 
 
-# Named running aggregates: (state of the reports, shaping of the published table).
+# Named running aggregates: (state of the reports, its key columns, shaping of the result).
 AGGREGATES = {
-    "vessels_per_flag": (vessel_flag_state, flag_counts),
-    "avg_speed": (speed_state, mean_speeds),
-    "latest_position": (latest_state, latest_rows),
-    "vessel_displacement": (ends_state, displacement_rows),
-    "hourly_density": (hourly_state, hourly_cells),
+    "vessels_per_flag": (vessel_flag_state, ("mmsi",), flag_counts),
+    "avg_speed": (speed_state, ("mmsi",), mean_speeds),
+    "latest_position": (latest_state, ("mmsi",), latest_rows),
+    "vessel_displacement": (ends_state, ("mmsi",), displacement_rows),
+    "hourly_density": (hourly_state, ("hour", "cell_lat", "cell_lon", "mmsi"), hourly_cells),
 }
 
 
-def run_report_aggregate(spark, name: str, source: str, flags: DataFrame, output: str, checkpoint: str, **trigger):
-    """Keep one of ``AGGREGATES`` over the position reports of arriving files."""
-    state, finish = AGGREGATES[name]
-    return run_aggregate(
-        spark, source, lambda m: state(stream_position_reports(m, flags)), finish, output, checkpoint, **trigger
-    )
+def run_report_aggregate(
+    spark, name: str, source: str, flags: DataFrame, output: str, checkpoint: str,
+    watermark_hours: float | None = None, **trigger,
+):
+    """Keep one of ``AGGREGATES`` over the position reports of arriving files.
+
+    ``watermark_hours`` applies to hourly density only.
+    """
+    state, _, _ = AGGREGATES[name]
+
+    def build(messages: DataFrame) -> DataFrame:
+        reports = stream_position_reports(messages, flags)
+        if name == "hourly_density":
+            return hourly_state(reports, watermark_hours=watermark_hours)
+        return state(reports)
+
+    return run_aggregate(spark, source, build, output, checkpoint, **trigger)
+
+
+def read_aggregate(spark: SparkSession, name: str, output: str) -> DataFrame | None:
+    """The current result of a running aggregate, or None before anything arrived."""
+    _, keys, finish = AGGREGATES[name]
+    current = feeds.read_changes(spark, output, keys)
+    return None if current is None else finish(current.drop(feeds.BATCH_COLUMN))
+
+
+def compact(spark: SparkSession, name: str, output: str) -> str | None:
+    """Fold a running aggregate's change log into a base snapshot."""
+    _, keys, _ = AGGREGATES[name]
+    return feeds.compact_changes(spark, output, keys)
 
 
 # Jobs of (spark, tables_dir).
@@ -278,12 +308,14 @@ def stream_watch_list_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.read_appended(spark, output)
 
 
-def _aggregate_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _aggregate_job(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
     source, output, checkpoint = _paths(spark, f"stream_{name}", tables_dir)
-    run_report_aggregate(spark, name, source, Tables(spark, tables_dir).flags(), output, checkpoint)
-    state, finish = AGGREGATES[name]
-    empty = finish(state(common.position_reports(spark, tables_dir))).limit(0)
-    return read_published(spark, output, empty)
+    run_report_aggregate(spark, name, source, Tables(spark, tables_dir).flags(), output, checkpoint, **options)
+    result = read_aggregate(spark, name, output)
+    if result is None:
+        state, _, finish = AGGREGATES[name]
+        result = finish(state(common.position_reports(spark, tables_dir))).limit(0)
+    return result
 
 
 def stream_vessels_per_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +340,7 @@ def stream_vessel_displacement(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_hourly_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly grid-cell traffic kept current; late rows count in the hour of their time."""
-    return _aggregate_job(spark, tables_dir, "hourly_density")
+    return _aggregate_job(spark, tables_dir, "hourly_density", watermark_hours=HOURLY_WATERMARK_HOURS)
 
 
 STREAM_AREA_ALERTS_SQL = common.POSITION_REPORTS_CTE + """
