@@ -6,6 +6,8 @@ generation; there is no Python evaluation per row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,8 +89,6 @@ def latitude_margin_deg(radius_km: float, earth_radius_km: float = EARTH_RADIUS_
     two latitudes, so a latitude band of this half-width around a centre holds
     every point within the radius. A tiny margin absorbs rounding.
     """
-    import math
-
     return math.degrees(radius_km / earth_radius_km) * (1.0 + 1e-9) + 1e-9
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import grid_cell
+from wakeline.operators.search import watch_list_pairs
 
 AREA_COLUMNS = ("area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
 # Cell size of the box index, in degrees.
 INDEX_CELL_DEG = 1.0
 # The box index is broadcast only up to this many (box, cell) rows; beyond it both sides shuffle on the cell.
-BROADCAST_INDEX_ROWS = 2_000_000
+BROADCAST_INDEX_ROWS = 500_000
 
 
 def usable_areas(areas: DataFrame) -> DataFrame:
@@ -122,8 +123,6 @@ def area_vessel_visits(matches: DataFrame) -> DataFrame:
 
 def watch_list_area_hits(visits: DataFrame, watch_lists: DataFrame) -> DataFrame:
     """Box visits of watch-listed vessels, once per distinct list the vessel is on."""
-    from wakeline.operators.search import watch_list_pairs
-
     pairs = watch_list_pairs(watch_lists).withColumnRenamed("mmsi", "listed_mmsi")
     joined = visits.join(pairs, visits["mmsi"] == pairs["listed_mmsi"])
     return joined.select("list_name", "area_id", visits["mmsi"], "fixes", "first_ts", "last_ts")

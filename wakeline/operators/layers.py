@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import grid_cell
 from wakeline.functions.times import utc_day, utc_hour
-from wakeline.operators.fleet import APPROX_DISTINCT_RSD
+from wakeline.operators.fleet import APPROX_DISTINCT_RSD, vessel_flags
 
 POINT_COLUMNS = ("mmsi", "lon", "lat")
 DEFAULT_CELL_DEG = 0.5
@@ -105,8 +105,6 @@ def daily_vessels_per_flag(reports: DataFrame) -> DataFrame:
     Vessel-days are de-duplicated before they meet the per-vessel flags, so
     the join carries at most one row per vessel and day.
     """
-    from wakeline.operators.fleet import vessel_flags
-
     vessel_days = (
         reports.where(F.col("ts").isNotNull()).select("mmsi", utc_day("ts").alias("day")).distinct()
     )
