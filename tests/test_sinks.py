@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import oracle
 from wakeline.operators import quality
 from wakeline.plans import common, layers, preparation
+from wakeline.plans import fleet as fleet_jobs
 from wakeline.sources import snapshots
 from wakeline.sources.layers import read_point_layer, write_point_layer
 
@@ -71,3 +72,16 @@ def test_prepare_rerun_gives_same_rows(spark):
     b = preparation.prepare_position_reports(spark, tables_dir)
     assert a.count() == b.count() == common.position_reports(spark, tables_dir).count()
     assert a.where(F.col("mmsi").isNull()).count() == 0
+
+
+def test_jobs_can_read_the_landed_reports(spark):
+    tables_dir = oracle.data_dir("odd")
+    preparation.prepare_position_reports(spark, tables_dir)
+    spark.conf.set(common.LANDED_SETTING, "true")
+    try:
+        landed = fleet_jobs.vessels_per_flag(spark, tables_dir)
+        plan = landed._jdf.queryExecution().optimizedPlan().toString()
+        oracle.assert_matches(landed, fleet_jobs.VESSELS_PER_FLAG_SQL, tables_dir)
+    finally:
+        spark.conf.unset(common.LANDED_SETTING)
+    assert "ais_messages" not in plan

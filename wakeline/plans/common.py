@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.operators.enrich import with_flags, with_mid
 from wakeline.operators.positions import position_reports as select_position_reports
 from wakeline.operators.quality import clean_messages
+from wakeline.sources import snapshots
 from wakeline.sources.readers import Tables
+from wakeline.sources.workspace import job_dir
+
+# Session setting that makes jobs read the landed position-report table.
+LANDED_SETTING = "wakeline.positionReports.landed"
 
 
 def tables(spark: SparkSession, tables_dir: str) -> Tables:
@@ -36,11 +41,32 @@ def cleaned_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_messages(enriched_messages(spark, tables_dir))
 
 
-def position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned dynamic position reports from ship ids: the input of all analyses."""
+def computed_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position reports computed from the raw feed in one lazy plan."""
     return select_position_reports(cleaned_messages(spark, tables_dir))
 
 
+def landed_reports_table(spark: SparkSession, tables_dir: str) -> str:
+    """Where ``prepare_position_reports`` lands the reports of ``tables_dir``."""
+    return f"{job_dir(spark, 'prepare', tables_dir)}/position_reports"
+
+
+def position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned dynamic position reports from ship ids: the input of all analyses.
+
+    By default they are computed from the raw feed, fused into each job's
+    plan. With ``wakeline.positionReports.landed`` set to ``true`` on the
+    session, jobs read the table ``prepare_position_reports`` last published
+    instead, so a large feed is cleaned once and analysed many times.
+    """
+    if spark.conf.get(LANDED_SETTING, "false").lower() == "true":
+        snapshot = snapshots.latest_snapshot(spark, landed_reports_table(spark, tables_dir))
+        if snapshot is None:
+            raise FileNotFoundError(f"{LANDED_SETTING} is set but no position reports were landed for {tables_dir}")
+        return spark.read.parquet(snapshot)
+    return computed_position_reports(spark, tables_dir)
+
+
 # DuckDB SQL of the same chain, over views named after the tables. It ends in
 # the relation ``p``; queries append their own SELECT. Integers are built with
 # TRY_CAST so a bad value becomes NULL as in Spark.

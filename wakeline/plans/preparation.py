@@ -15,7 +15,6 @@ from wakeline.sources import snapshots
 from wakeline.sources.workspace import job_dir
 
 CLEANING_TABLE = "cleaning"
-POSITION_REPORTS_TABLE = "position_reports"
 
 
 def load_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,10 +93,13 @@ def prepare_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each run writes a new snapshot and publishes it when complete, so a rerun
     replaces the table whole and a failed run leaves the previous one readable.
-    Returns the table as published.
+    Each task sorts its rows by vessel and time before writing, a local sort
+    with no shuffle, so Parquet row-group statistics on ``mmsi`` stay narrow
+    and vessel searches over the table skip most row groups. Returns the
+    table as published.
     """
-    table = f"{job_dir(spark, 'prepare', tables_dir)}/{POSITION_REPORTS_TABLE}"
-    snapshot = snapshots.write_table(common.position_reports(spark, tables_dir), table)
+    reports = common.computed_position_reports(spark, tables_dir).sortWithinPartitions("mmsi", "ts")
+    snapshot = snapshots.write_table(reports, common.landed_reports_table(spark, tables_dir))
     return spark.read.parquet(snapshot)
 
 
