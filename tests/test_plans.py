@@ -50,6 +50,26 @@ def test_track_ends_shuffle_once(spark):
     assert len([s for s in shuffles if "Broadcast" not in s]) == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [fleet.vessels_per_flag, fleet.vessel_summary, fleet.avg_speed, tracks.latest_position,
+     tracks.vessel_displacement_single, layers.map_density, layers.hourly_density],
+)
+def test_per_vessel_aggregates_combine_before_shuffling(spark, job):
+    plan = plan_of(job(spark, oracle.data_dir("sf0.01")))
+    first_exchange = plan.index("Exchange")
+    details = plan.split("\n\n")
+    partial = [d for d in details if "Aggregate" in d.split("\n")[0] and "partial_" in d]
+    assert partial, "no map-side partial aggregate"
+    assert first_exchange > 0
+
+
+def test_tied_track_ends_join_without_shuffling_reports(spark):
+    plan = plan_of(tracks.vessel_displacement(spark, oracle.data_dir("sf0.01")))
+    assert "BroadcastHashJoin Inner" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_area_index_is_broadcast_after_count(spark):
     plan = plan_of(areas.area_traffic(spark, oracle.data_dir("sf0.01")))
     assert "BroadcastHashJoin Inner" in plan

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_km
 from wakeline.operators.ranking import top_k
+from wakeline.sources.workspace import work_root
 
 DISPLACEMENT_COLUMNS = (
     "mmsi",
@@ -30,6 +31,8 @@ DISPLACEMENT_COLUMNS = (
 
 # Order in which ties between fixes at the same time are broken.
 FIX_ORDER = ("ts", "lat", "lon", "speed", "course")
+# Per-vessel end times are broadcast to the join with the reports up to this many vessels (about 40 MB).
+BROADCAST_VESSELS = 1_000_000
 
 
 def _distance(first_lat="first_lat", first_lon="first_lon", last_lat="last_lat", last_lon="last_lon"):
@@ -71,13 +74,20 @@ def track_end_fixes(reports: DataFrame) -> DataFrame:
     First fixes are the rows at the smallest ``ts``, and a vessel with any
     NULL ``ts`` has none; last fixes are the rows at the largest non-NULL
     ``ts``. All tied rows are kept. The end times come from an aggregate
-    combined map-side, and one equi-join picks the rows at those times.
+    combined map-side and are checkpointed to the session's shared checkpoint
+    folder, which also gives their exact row count: up to
+    ``BROADCAST_VESSELS`` vessels they are broadcast, so the reports are
+    joined where they lie and never shuffled; beyond it both sides shuffle
+    on ``mmsi`` and adaptive execution splits a hot vessel's partition.
     """
+    work_root(reports.sparkSession)
     bounds = reports.groupBy("mmsi").agg(
         F.min("ts").alias("t_first"),
         F.max("ts").alias("t_last"),
         F.count_if(F.col("ts").isNull()).alias("untimed"),
-    )
+    ).checkpoint(eager=True)
+    if bounds.count() <= BROADCAST_VESSELS:
+        bounds = F.broadcast(bounds)
     is_first = (F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)
     is_last = F.col("ts") == F.col("t_last")
     return (
