@@ -50,10 +50,13 @@ def bind_by_name(
     ``required``, in which case a ``ValueError`` names them. Undeclared
     columns are kept after the declared ones when ``keep_extra`` is set.
     """
-    present = {field.name: field.dataType for field in df.schema.fields}
+    fields = [(field.name, field.dataType) for field in df.schema.fields]
+    present = dict(fields)
     missing = [name for name in (required or ()) if name not in present]
     if missing:
         raise ValueError(f"input lacks required columns {missing}; has {sorted(present)}")
+    if fields == [(field.name, field.dataType) for field in schema.fields]:
+        return df
     columns = []
     for field in schema.fields:
         if field.name in present:
