@@ -26,3 +26,27 @@ def test_gaps_within_and_across_days(spark):
     ]
     everything = vessel_track_gaps(df, 0.0).count()
     assert everything == 5
+
+
+def test_area_stays_split_at_long_silences_and_keep_tied_fixes(spark):
+    from wakeline.operators.areas import area_stays
+
+    t = dt.datetime
+    rows = [
+        (1, 7, t(2026, 3, 1, 0, 0)),
+        (1, 7, t(2026, 3, 1, 5, 0)),    # 5 h later: same stay
+        (1, 7, t(2026, 3, 1, 12, 0)),   # 7 h later: a new stay
+        (1, 7, t(2026, 3, 1, 12, 0)),   # the same fix delivered twice
+        (1, 7, t(2026, 3, 1, 13, 30)),
+        (1, 7, None),
+        (2, 7, t(2026, 3, 1, 1, 0)),    # another area, its own stay
+        (1, 8, t(2026, 3, 1, 1, 0)),
+    ]
+    matches = spark.createDataFrame(rows, "area_id long, mmsi int, ts timestamp")
+    got = sorted((r.area_id, r.mmsi, r.arrival, r.departure, r.fixes, r.hours) for r in area_stays(matches, 6.0).collect())
+    assert got == [
+        (1, 7, t(2026, 3, 1, 0, 0), t(2026, 3, 1, 5, 0), 2, 5.0),
+        (1, 7, t(2026, 3, 1, 12, 0), t(2026, 3, 1, 13, 30), 3, 1.5),
+        (1, 8, t(2026, 3, 1, 1, 0), t(2026, 3, 1, 1, 0), 1, 0.0),
+        (2, 7, t(2026, 3, 1, 1, 0), t(2026, 3, 1, 1, 0), 1, 0.0),
+    ]

@@ -9,10 +9,11 @@ per fix is the number of boxes sharing its cell, not the number of boxes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import grid_cell
+from wakeline.functions.times import utc_hour
 from wakeline.operators.search import watch_list_pairs
 
 AREA_COLUMNS = ("area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
@@ -121,6 +122,45 @@ def area_vessel_visits(matches: DataFrame) -> DataFrame:
     )
 
 
+# A vessel unseen inside an area for longer than this many hours has left it.
+DEFAULT_STAY_GAP_HOURS = 6.0
+
+
+def area_stays(matches: DataFrame, max_gap_hours: float = DEFAULT_STAY_GAP_HOURS) -> DataFrame:
+    """Each stay of a vessel in a box: a run of its timed fixes inside, split at long silences.
+
+    A new stay starts when more than ``max_gap_hours`` (at least one hour)
+    pass between consecutive timed fixes of the vessel inside the box. Such
+    a silence crosses an hour boundary, so stays are numbered from one row
+    per box, vessel and active hour (first and last time, fixes), a
+    map-side-combined aggregate, with a running sum over each vessel's active
+    hours; no window ever holds a vessel's fixes. Rows with NULL ``ts`` are
+    ignored. Columns: area_id, mmsi, arrival, departure, fixes, hours.
+    """
+    if max_gap_hours < 1.0:
+        raise ValueError("max_gap_hours must be at least one hour")
+    gap_micros = int(max_gap_hours * 3_600_000_000)
+    hours = (
+        matches.where(F.col("ts").isNotNull())
+        .groupBy("area_id", "mmsi", utc_hour("ts").alias("hour"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("n"))
+    )
+    by_vessel = Window.partitionBy("area_id", "mmsi").orderBy("hour")
+    previous = F.lag("last_ts").over(by_vessel)
+    starts = previous.isNull() | ((F.unix_micros("first_ts") - F.unix_micros(previous)) > F.lit(gap_micros))
+    numbered = hours.withColumn("starts", starts.cast("int")).withColumn(
+        "stay", F.sum("starts").over(by_vessel.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    return (
+        numbered.groupBy("area_id", "mmsi", "stay")
+        .agg(F.min("first_ts").alias("arrival"), F.max("last_ts").alias("departure"), F.sum("n").alias("fixes"))
+        .select(
+            "area_id", "mmsi", "arrival", "departure", "fixes",
+            ((F.unix_micros("departure") - F.unix_micros("arrival")) / F.lit(3_600_000_000.0)).alias("hours"),
+        )
+    )
+
+
 def watch_list_area_hits(visits: DataFrame, watch_lists: DataFrame) -> DataFrame:
     """Box visits of watch-listed vessels, once per distinct list the vessel is on."""
     pairs = watch_list_pairs(watch_lists).withColumnRenamed("mmsi", "listed_mmsi")

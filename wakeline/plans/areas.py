@@ -46,6 +46,14 @@ def area_vessels_per_flag(
     return fleet.vessels_per_flag(matches)
 
 
+def area_stays(
+    spark: SparkSession, tables_dir: str, max_gap_hours: float = areas.DEFAULT_STAY_GAP_HOURS
+) -> DataFrame:
+    """Each stay of a vessel in a named area, from arrival to departure."""
+    matches, _ = _matches(spark, tables_dir)
+    return areas.area_stays(matches, max_gap_hours)
+
+
 def watch_list_area_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area visits of watch-listed vessels, one row per list, vessel and area."""
     matches, _ = _matches(spark, tables_dir)
@@ -92,3 +100,18 @@ w AS (SELECT DISTINCT list_name, mmsi FROM watch_lists WHERE mmsi IS NOT NULL)
 SELECT w.list_name, v.area_id, v.mmsi, v.fixes, v.first_ts, v.last_ts
 FROM v JOIN w ON v.mmsi = w.mmsi
 """
+
+AREA_STAYS_SQL = _MATCHES + """
+, t AS (SELECT DISTINCT area_id, mmsi, ts FROM m WHERE ts IS NOT NULL),
+o AS (SELECT *, lag(ts) OVER (PARTITION BY area_id, mmsi ORDER BY ts) AS prev FROM t),
+s AS (
+    SELECT area_id, mmsi, ts,
+        sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 6 * 3600000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY area_id, mmsi ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stay
+    FROM o
+)
+SELECT s.area_id, s.mmsi, min(s.ts) AS arrival, max(s.ts) AS departure, count(*) AS fixes,
+       (epoch_us(max(s.ts)) - epoch_us(min(s.ts))) / 3600000000.0 AS hours
+FROM s JOIN m ON m.area_id = s.area_id AND m.mmsi = s.mmsi AND m.ts = s.ts
+GROUP BY s.area_id, s.mmsi, s.stay
+"""
