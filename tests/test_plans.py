@@ -74,3 +74,10 @@ def test_area_index_is_broadcast_after_count(spark):
     plan = plan_of(areas.area_traffic(spark, oracle.data_dir("sf0.01")))
     assert "BroadcastHashJoin Inner" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_vessel_searches_push_the_id_to_the_scan(spark):
+    one = plan_of(search.search_vessel(spark, oracle.data_dir("sf0.01"), 259990417))
+    assert "EqualTo(mmsi,259990417)" in one or "In(mmsi, [259990417])" in one
+    many = plan_of(search.search_vessels(spark, oracle.data_dir("sf0.01"), [259990417, 233000016, None]))
+    assert "In(mmsi, [233000016,259990417])" in many

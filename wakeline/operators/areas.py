@@ -16,7 +16,6 @@ from wakeline.functions.geo import grid_cell
 from wakeline.functions.times import utc_hour
 from wakeline.operators.search import watch_list_pairs
 
-AREA_COLUMNS = ("area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
 # Cell size of the box index, in degrees.
 INDEX_CELL_DEG = 1.0
 # The box index is broadcast only up to this many (box, cell) rows; beyond it both sides shuffle on the cell.

@@ -57,12 +57,6 @@ def with_lookups(messages: DataFrame, lookups: Sequence[DataFrame]) -> DataFrame
     return reduce(with_flags, lookups, with_mid(messages))
 
 
-def mid_matches(messages: DataFrame, flags: DataFrame) -> DataFrame:
-    """Messages whose MID has at least one lookup row, whatever its country."""
-    keys = flags.select(F.col("mid").alias("_mid")).distinct()
-    return messages.join(keys, messages["mid"] == keys["_mid"], "left_semi")
-
-
 def mid_unmatched(messages: DataFrame, flags: DataFrame) -> DataFrame:
     """Messages whose MID has no lookup row (a row with NULL country is a match)."""
     keys = flags.select(F.col("mid").alias("_mid")).where(F.col("_mid").isNotNull()).distinct()

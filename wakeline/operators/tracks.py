@@ -17,18 +17,6 @@ from wakeline.functions.geo import haversine_km
 from wakeline.operators.ranking import top_k
 from wakeline.sources.workspace import work_root
 
-DISPLACEMENT_COLUMNS = (
-    "mmsi",
-    "first_ts",
-    "first_lat",
-    "first_lon",
-    "country",
-    "last_ts",
-    "last_lat",
-    "last_lon",
-    "distance_km",
-)
-
 # Order in which ties between fixes at the same time are broken.
 FIX_ORDER = ("ts", "lat", "lon", "speed", "course")
 # Per-vessel end times are broadcast to the join with the reports up to this many vessels (about 40 MB).

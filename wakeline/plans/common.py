@@ -8,7 +8,8 @@ job reads only the columns and row groups it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.operators.enrich import with_flags, with_mid
 from wakeline.operators.positions import position_reports as select_position_reports
@@ -30,20 +31,42 @@ def loaded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_mid(tables(spark, tables_dir).messages())
 
 
-def enriched_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw message with its flag state (NULL when the MID is unknown)."""
+def _raw(spark: SparkSession, tables_dir: str, message_filter: Column | None) -> DataFrame:
+    messages = tables(spark, tables_dir).messages()
+    return messages if message_filter is None else messages.where(message_filter)
+
+
+def enriched_messages(spark: SparkSession, tables_dir: str, message_filter: Column | None = None) -> DataFrame:
+    """Every raw message with its flag state (NULL when the MID is unknown).
+
+    ``message_filter``, a predicate on the raw columns, is applied before
+    anything else, where the Parquet scan can use it.
+    """
     t = tables(spark, tables_dir)
-    return with_flags(with_mid(t.messages()), t.flags())
+    return with_flags(with_mid(_raw(spark, tables_dir, message_filter)), t.flags())
 
 
-def cleaned_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cleaned_messages(spark: SparkSession, tables_dir: str, message_filter: Column | None = None) -> DataFrame:
     """Enriched messages that pass the type and range rules, typed, with ``ts``."""
-    return clean_messages(enriched_messages(spark, tables_dir))
+    return clean_messages(enriched_messages(spark, tables_dir, message_filter))
 
 
-def computed_position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def computed_position_reports(
+    spark: SparkSession, tables_dir: str, message_filter: Column | None = None
+) -> DataFrame:
     """Position reports computed from the raw feed in one lazy plan."""
-    return select_position_reports(cleaned_messages(spark, tables_dir))
+    return select_position_reports(cleaned_messages(spark, tables_dir, message_filter))
+
+
+def id_prefilter(ids) -> Column:
+    """Raw-feed predicate keeping exactly the messages whose id is listed.
+
+    Cleaning narrows ``mmsi`` to a 32-bit integer, a cast no filter can be
+    pushed through; the same test on the raw column reaches the scan. A raw
+    id equals a listed id exactly when its 32-bit form does, since ids that
+    do not fit become NULL.
+    """
+    return F.col("mmsi").isin(sorted({int(i) for i in ids if i is not None}))
 
 
 def landed_reports_table(spark: SparkSession, tables_dir: str) -> str:
@@ -51,20 +74,25 @@ def landed_reports_table(spark: SparkSession, tables_dir: str) -> str:
     return f"{job_dir(spark, 'prepare', tables_dir)}/position_reports"
 
 
-def position_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+def position_reports(spark: SparkSession, tables_dir: str, message_filter: Column | None = None) -> DataFrame:
     """Cleaned dynamic position reports from ship ids: the input of all analyses.
 
     By default they are computed from the raw feed, fused into each job's
     plan. With ``wakeline.positionReports.landed`` set to ``true`` on the
     session, jobs read the table ``prepare_position_reports`` last published
     instead, so a large feed is cleaned once and analysed many times.
+
+    ``message_filter`` narrows the input early; it must be a predicate on
+    columns that keep their values through cleaning (``mmsi`` as a listed id,
+    positions, times as text), so it selects the same reports either way.
     """
     if spark.conf.get(LANDED_SETTING, "false").lower() == "true":
         snapshot = snapshots.latest_snapshot(spark, landed_reports_table(spark, tables_dir))
         if snapshot is None:
             raise FileNotFoundError(f"{LANDED_SETTING} is set but no position reports were landed for {tables_dir}")
-        return spark.read.parquet(snapshot)
-    return computed_position_reports(spark, tables_dir)
+        landed = spark.read.parquet(snapshot)
+        return landed if message_filter is None else landed.where(message_filter)
+    return computed_position_reports(spark, tables_dir, message_filter)
 
 
 # DuckDB SQL of the same chain, over views named after the tables. It ends in

@@ -95,8 +95,8 @@ def export_point_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vessel_route_points(spark: SparkSession, tables_dir: str, mmsi: int = DEFAULT_VESSEL) -> DataFrame:
-    """Points of one vessel, written as a map layer."""
-    reports = search.search_vessel(common.position_reports(spark, tables_dir), mmsi)
+    """Points of one vessel, written as a map layer; the id also filters the raw scan."""
+    reports = search.search_vessel(common.position_reports(spark, tables_dir, common.id_prefilter([mmsi])), mmsi)
     return _write_and_read(spark, layers.map_points(reports), "vessel_route_points", tables_dir)
 
 
