@@ -50,3 +50,27 @@ def test_area_stays_split_at_long_silences_and_keep_tied_fixes(spark):
         (1, 8, t(2026, 3, 1, 1, 0), t(2026, 3, 1, 1, 0), 1, 0.0),
         (2, 7, t(2026, 3, 1, 1, 0), t(2026, 3, 1, 1, 0), 1, 0.0),
     ]
+
+
+def test_position_jumps_within_and_across_hours(spark):
+    from wakeline.operators.jumps import position_jumps
+
+    t = dt.datetime
+    rows = [
+        (1, t(2026, 3, 1, 10, 0), 0.0, 0.0),
+        (1, t(2026, 3, 1, 10, 0), 0.0, 0.0),    # delivered twice
+        (1, t(2026, 3, 1, 10, 30), 0.0, 0.1),   # 6 km in 30 min: about 6.5 knots
+        (1, t(2026, 3, 1, 10, 40), 1.0, 0.1),   # 111 km in 10 min: a jump
+        (1, t(2026, 3, 1, 11, 5), 0.0, 0.1),    # back again across the hour: a jump
+        (1, t(2026, 3, 1, 11, 5), 5.0, 5.0),    # same time, another place: no pair in time
+        (1, None, 9.0, 9.0),
+        (2, t(2026, 3, 1, 10, 0), 10.0, 10.0),
+    ]
+    df = spark.createDataFrame(rows, "mmsi int, ts timestamp, lat double, lon double")
+    got = sorted((r.mmsi, r.from_ts, r.from_lat, r.to_ts, r.to_lat) for r in position_jumps(df, 60.0).collect())
+    assert got == [
+        (1, t(2026, 3, 1, 10, 30), 0.0, t(2026, 3, 1, 10, 40), 1.0),
+        (1, t(2026, 3, 1, 10, 40), 1.0, t(2026, 3, 1, 11, 5), 0.0),
+    ]
+    for r in position_jumps(df, 60.0).collect():
+        assert r.implied_knots > 60.0 and r.distance_km > 100.0

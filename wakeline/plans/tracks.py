@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import gaps, search, tracks
+from wakeline.operators import gaps, jumps, search, tracks
 from wakeline.operators.ranking import top_k
 from wakeline.plans import common
 
@@ -94,6 +94,11 @@ def vessel_track_gaps(spark: SparkSession, tables_dir: str, min_gap_hours: float
     return gaps.vessel_track_gaps(common.position_reports(spark, tables_dir), min_gap_hours)
 
 
+def position_jumps(spark: SparkSession, tables_dir: str, max_knots: float = jumps.DEFAULT_JUMP_KNOTS) -> DataFrame:
+    """Consecutive position reports of a vessel implying more than ``max_knots``."""
+    return jumps.position_jumps(common.position_reports(spark, tables_dir), max_knots)
+
+
 _DIST = common.round2_sql(common.haversine_sql("f.lat", "f.lon", "l.lat", "l.lon"))
 
 VESSEL_DISPLACEMENT_SQL = common.POSITION_REPORTS_CTE + f"""
@@ -187,3 +192,21 @@ VESSEL_TRACK_GAPS_SQL = common.POSITION_REPORTS_CTE + """
 SELECT mmsi, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 / 3600.0 AS gap_hours
 FROM o WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 12 * 3600.0
 """
+
+POSITION_JUMPS_SQL = common.POSITION_REPORTS_CTE + f"""
+, f AS (SELECT DISTINCT mmsi, ts, lat, lon FROM p WHERE ts IS NOT NULL),
+o AS (
+    SELECT mmsi,
+        lag(ts) OVER w AS from_ts, lag(lat) OVER w AS from_lat, lag(lon) OVER w AS from_lon,
+        ts AS to_ts, lat AS to_lat, lon AS to_lon
+    FROM f WINDOW w AS (PARTITION BY mmsi ORDER BY ts, lat, lon)
+),
+d AS (
+    SELECT *, {common.haversine_sql('from_lat', 'from_lon', 'to_lat', 'to_lon')} AS distance_km,
+        (epoch_us(to_ts) - epoch_us(from_ts)) / 1e6 AS seconds
+    FROM o WHERE from_ts IS NOT NULL AND to_ts > from_ts
+)
+SELECT mmsi, from_ts, from_lat, from_lon, to_ts, to_lat, to_lon, distance_km,
+       distance_km / 1.852e0 / (seconds / 3600.0) AS implied_knots
+FROM d WHERE distance_km / 1.852e0 / (seconds / 3600.0) > 60
+"""
