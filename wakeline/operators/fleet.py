@@ -92,7 +92,7 @@ def _per_vessel(reports: DataFrame, factor: float) -> DataFrame:
         F.sum("n").alias("reports"),
         F.min("t0").alias("first_ts"),
         F.max("t1").alias("last_ts"),
-        (F.sum("speed_sum") / F.sum("speed_n")).alias("mean_speed"),
+        F.try_divide(F.sum("speed_sum"), F.sum("speed_n")).alias("mean_speed"),
     )
 
 

@@ -50,7 +50,7 @@ def position_jumps(reports: DataFrame, max_knots: float = DEFAULT_JUMP_KNOTS) ->
     pairs = within.unionByName(across).where(F.col("a").isNotNull() & (F.col("b.ts") > F.col("a.ts")))
     seconds = (F.unix_micros("b.ts") - F.unix_micros("a.ts")) / F.lit(1_000_000.0)
     distance = haversine_km("a.lat", "a.lon", "b.lat", "b.lon")
-    knots = distance / F.lit(KMH_PER_KNOT) / (seconds / F.lit(3600.0))
+    knots = F.try_divide(distance / F.lit(KMH_PER_KNOT), seconds / F.lit(3600.0))
     return pairs.select(
         "mmsi",
         F.col("a.ts").alias("from_ts"),

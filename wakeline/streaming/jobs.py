@@ -164,7 +164,7 @@ def speed_state(reports: DataFrame, factor: float = KMH_PER_KNOT) -> DataFrame:
 
 
 def mean_speeds(state: DataFrame) -> DataFrame:
-    return state.select("mmsi", F.round(F.col("total") / F.col("n"), 2).alias("avg_speed_kmh"))
+    return state.select("mmsi", F.round(F.try_divide("total", "n"), 2).alias("avg_speed_kmh"))
 
 
 def latest_state(reports: DataFrame) -> DataFrame:
