@@ -87,8 +87,9 @@ def test_hourly_density_with_watermark_in_arrival_order(spark, pieces, flags):
     land(pieces, landing, 0)
     jobs.run_report_aggregate(
         spark, "hourly_density", landing, flags, output, checkpoint,
-        watermark_hours=jobs.HOURLY_WATERMARK_HOURS, max_files_per_trigger=1,
+        watermark_hours=jobs.HOURLY_WATERMARK_HOURS, max_files_per_trigger=1, compact_every=2,
     )
+    assert len(snapshots.published(spark, f"{output}/base")) >= 2
     result = jobs.read_aggregate(spark, "hourly_density", output)
     oracle.assert_matches(result, layers.HOURLY_DENSITY_SQL, oracle.data_dir(SCALE))
     assert len(snapshots.published(spark, f"{output}/log")) >= 6

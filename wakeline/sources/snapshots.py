@@ -48,18 +48,15 @@ def publish(spark: SparkSession, snapshot: str) -> None:
 
 
 def _published(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Published snapshots found with one glob over their markers, oldest first."""
     fs, path = _fs(spark, table)
-    if not fs.exists(path):
-        return []
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.toString()}/{PREFIX}*/{MARKER}")
+    statuses = fs.globStatus(pattern)
     found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(PREFIX)):
-            continue
-        jvm = spark.sparkContext._jvm
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-            version = int(name[len(PREFIX):].split("-")[0])
-            found.append((version, status.getPath().toString()))
+    for status in statuses or []:
+        folder = status.getPath().getParent()
+        version = int(folder.getName()[len(PREFIX):].split("-")[0])
+        found.append((version, folder.toString()))
     return sorted(found)
 
 

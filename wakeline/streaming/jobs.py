@@ -73,15 +73,19 @@ def run_aggregate(
     spark: SparkSession,
     source: str,
     state: Transform,
+    keys,
     output: str,
     checkpoint: str,
     once: bool = True,
     max_files_per_trigger: int | None = None,
     interval: str | None = None,
+    compact_every: int | None = feeds.COMPACT_EVERY,
 ):
-    """Keep ``state(stream)`` current under ``output`` as a change log of updated keys."""
+    """Keep ``state(stream)``, keyed by ``keys``, current under ``output`` as a change log."""
     messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
-    return feeds.append_changes(state(messages), f"{output}/log", checkpoint, once=once, interval=interval)
+    return feeds.append_changes(
+        state(messages), output, keys, checkpoint, once=once, interval=interval, compact_every=compact_every
+    )
 
 
 # Cleaning: position reports and quarantined rows in one sink, partitioned by outcome.
@@ -244,7 +248,7 @@ def run_report_aggregate(
 
     ``watermark_hours`` applies to hourly density only.
     """
-    state, _, _ = AGGREGATES[name]
+    state, keys, _ = AGGREGATES[name]
 
     def build(messages: DataFrame) -> DataFrame:
         reports = stream_position_reports(messages, flags)
@@ -252,7 +256,7 @@ def run_report_aggregate(
             return hourly_state(reports, watermark_hours=watermark_hours)
         return state(reports)
 
-    return run_aggregate(spark, source, build, output, checkpoint, **trigger)
+    return run_aggregate(spark, source, build, keys, output, checkpoint, **trigger)
 
 
 def read_aggregate(spark: SparkSession, name: str, output: str) -> DataFrame | None:
