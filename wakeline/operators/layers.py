@@ -1,8 +1,7 @@
 """Map layers kept distributed: points, grid density and time-lapse density.
 
-The single-machine habit of collecting every fix to draw it is replaced by
-layers Spark computes and writes in parallel; a map client reads the written
-layer or the per-cell counts.
+Spark computes and writes the layers in parallel; a map client reads the
+written layer or the per-cell counts instead of receiving every fix.
 """
 
 from __future__ import annotations

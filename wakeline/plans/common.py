@@ -1,4 +1,4 @@
-"""The shared preparation chain, as a Spark plan and as reference SQL.
+"""The shared preparation chain, as a Spark plan and as DuckDB check SQL.
 
 ``position_reports`` is the input every analysis and search starts from:
 raw messages with a MID, the flag state joined on, typed and range-checked,
