@@ -85,3 +85,15 @@ def test_jobs_can_read_the_landed_reports(spark):
     finally:
         spark.conf.unset(common.LANDED_SETTING)
     assert "ais_messages" not in plan
+
+
+def test_superseded_snapshots_are_listed_not_deleted(spark, scratch):
+    table = os.path.join(scratch, "t")
+    first = snapshots.write_table(spark.range(1), table)
+    second = snapshots.write_table(spark.range(2), table)
+    third = snapshots.write_table(spark.range(3), table)
+    old = [p.rstrip("/").split("/")[-1] for p in snapshots.superseded(spark, table, keep=1)]
+    assert old == [first.split("/")[-1], second.split("/")[-1]]
+    assert snapshots.superseded(spark, table, keep=3) == []
+    assert snapshots.read_table(spark, table).count() == 3
+    assert os.path.isdir(first) and os.path.isdir(third)

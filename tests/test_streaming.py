@@ -11,7 +11,7 @@ import oracle
 from wakeline.plans import fleet, layers, preparation, tracks
 from wakeline.sources import snapshots
 from wakeline.sources.readers import read_flags, read_watch_lists
-from wakeline.streaming import jobs
+from wakeline.streaming import feeds, jobs
 
 SCALE = "odd"
 
@@ -90,6 +90,7 @@ def test_hourly_density_with_watermark_in_arrival_order(spark, pieces, flags):
         watermark_hours=jobs.HOURLY_WATERMARK_HOURS, max_files_per_trigger=1, compact_every=2,
     )
     assert len(snapshots.published(spark, f"{output}/base")) >= 2
+    assert len(feeds.folded_batches(spark, output)) >= 4
     result = jobs.read_aggregate(spark, "hourly_density", output)
     oracle.assert_matches(result, layers.HOURLY_DENSITY_SQL, oracle.data_dir(SCALE))
     assert len(snapshots.published(spark, f"{output}/log")) >= 6

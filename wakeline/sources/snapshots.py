@@ -65,6 +65,19 @@ def published(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     return _published(spark, table)
 
 
+def superseded(spark: SparkSession, table: str, keep: int = 1) -> list[str]:
+    """Published snapshots older than the newest ``keep``, for a retention job to remove.
+
+    Nothing is deleted here; the caller decides when readers no longer need
+    them. Unpublished folders are not listed: they may belong to a write in
+    progress.
+    """
+    if keep < 1:
+        raise ValueError("keep at least the newest snapshot")
+    found = _published(spark, table)
+    return [path for _, path in found[:-keep]] if len(found) > keep else []
+
+
 def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     """Path of the newest published snapshot, or None if there is none."""
     found = _published(spark, table)

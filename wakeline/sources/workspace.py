@@ -19,6 +19,9 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs, from the session's checkpoint setting."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        # Set on the session after the context started: let DataFrame.checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
