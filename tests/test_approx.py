@@ -99,6 +99,7 @@ def test_reception_delay_against_brute_force(spark, scale):
                epoch_us(received_at) / 1e6 - epoch_us(try_strptime(Timestamp, '%d.%m.%Y %H:%M:%S.%g')) / 1e6 AS d
         FROM ais_messages
         WHERE regexp_full_match(Timestamp, '[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+          AND substr(Timestamp, 7, 4) <> '0000'
           AND try_strptime(Timestamp, '%d.%m.%Y %H:%M:%S.%g') IS NOT NULL
         """,
         tables_dir,

@@ -1,7 +1,10 @@
 import datetime as dt
 import math
+import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import EARTH_RADIUS_KM, grid_cell, haversine, haversine_km, latitude_margin_deg
@@ -89,6 +92,7 @@ TIME_CASES = [
     ("01.03.2026 24:00:00.000", None),
     ("01.03.2026 00:12:44.8861", None),
     ("01.3.2026 00:12:44.886", None),
+    ("30.01.0000 11:51:04.420", None),
 ]
 
 
@@ -131,3 +135,39 @@ def test_mid_and_ship_rules(spark):
     assert [r.mid for r in rows] == [257, 257, 0, None, 992, 111]
     assert [r.ship for r in rows] == [True, True, False, None, False, False]
     assert [r.nine for r in rows] == [True, False, False, None, False, False]
+
+
+def _expected_micros(text):
+    """Brute-force reading of the message-time rule: exact shape, then a real calendar time."""
+    if text is None or not re.fullmatch(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}", text):
+        return None
+    day, month, year = int(text[0:2]), int(text[3:5]), int(text[6:10])
+    hour, minute, second, milli = int(text[11:13]), int(text[14:16]), int(text[17:19]), int(text[20:23])
+    try:
+        value = dt.datetime(year, month, day, hour, minute, second, milli * 1000)
+    except ValueError:
+        return None
+    return (value - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+
+_digit = st.sampled_from("0123456789")
+_sep = st.sampled_from([".", ".", ".", ":", " ", "-", "/"])
+
+
+def _near_miss():
+    two = st.tuples(_digit, _digit).map("".join)
+    four = st.tuples(_digit, _digit, _digit, _digit).map("".join)
+    three = st.tuples(_digit, _digit, _digit).map("".join)
+    day = st.one_of(two, st.sampled_from(["01", "28", "29", "30", "31", "1"]))
+    month = st.one_of(two, st.sampled_from(["01", "02", "12", "13"]))
+    year = st.one_of(four, st.sampled_from(["2024", "2026", "1900", "2000", "0000"]))
+    time = st.tuples(two, two, two, three).map(lambda p: f"{p[0]}:{p[1]}:{p[2]}.{p[3]}")
+    return st.tuples(day, _sep, month, _sep, year, st.sampled_from([" ", "T", "  "]), time).map("".join)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(texts=st.lists(st.one_of(_near_miss(), st.none(), st.text(max_size=24)), min_size=1, max_size=300))
+def test_parse_message_time_matches_brute_force(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.us for r in df.select(F.unix_micros(parse_message_time("t")).alias("us")).collect()]
+    assert got == [_expected_micros(t) for t in texts]

@@ -17,15 +17,15 @@ _MICROS_PER_DAY = 86_400_000_000
 def parse_message_time(text) -> Column:
     """Parse ``dd.MM.yyyy HH:mm:ss.SSS`` as a UTC instant, NULL when it does not fit.
 
-    Text of any other shape, and impossible dates such as 31 February, give
-    NULL rather than an error. The explicit ``+0000`` offset makes the result
-    independent of ``spark.sql.session.timeZone``.
+    Text of any other shape, and impossible dates such as 31 February or
+    year 0000, give NULL rather than an error. The explicit ``+0000`` offset
+    makes the result independent of ``spark.sql.session.timeZone``.
     """
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.try_to_timestamp(
         F.concat(text, F.lit(" +0000")), F.lit(MESSAGE_TIME_FORMAT + " Z")
     )
-    return F.when(text.rlike(MESSAGE_TIME_SHAPE), parsed)
+    return F.when(text.rlike(MESSAGE_TIME_SHAPE) & (F.substring(text, 7, 4) != F.lit("0000")), parsed)
 
 
 def utc_day(ts) -> Column:

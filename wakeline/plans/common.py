@@ -122,6 +122,7 @@ cleaned AS (
         mid, TRY_CAST(mmsi AS INTEGER) AS mmsi, lat, lon, speed, course, msg_type,
         CASE WHEN regexp_full_match(Timestamp,
                 '[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+                  AND substr(Timestamp, 7, 4) <> '0000'
              THEN try_strptime(Timestamp, '%d.%m.%Y %H:%M:%S.%g') END AS ts,
         heading, nav_status, shipname, destination, station, received_at, payload, country
     FROM outcomes

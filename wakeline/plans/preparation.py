@@ -142,6 +142,7 @@ SELECT Timestamp AS timestamp_text, count(*) AS row_count
 FROM ais_messages
 WHERE NOT coalesce(regexp_full_match(Timestamp,
         '[0-9]{2}\.[0-9]{2}\.[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}')
+      AND substr(Timestamp, 7, 4) <> '0000'
       AND try_strptime(Timestamp, '%d.%m.%Y %H:%M:%S.%g') IS NOT NULL, false)
 GROUP BY 1
 """
