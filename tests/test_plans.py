@@ -65,9 +65,14 @@ def test_per_vessel_aggregates_combine_before_shuffling(spark, job):
 
 
 def test_tied_track_ends_join_without_shuffling_reports(spark):
-    plan = plan_of(tracks.vessel_displacement(spark, oracle.data_dir("sf0.01")))
-    assert "BroadcastHashJoin Inner" in plan
-    assert "SortMergeJoin" not in plan
+    from wakeline.operators import tracks as track_ops
+    from wakeline.plans import common
+
+    reports = common.position_reports(spark, oracle.data_dir("sf0.01"))
+    plan = plan_of(track_ops.track_end_fixes(reports))
+    assert "BroadcastHashJoin Inner" in plan and "SortMergeJoin" not in plan
+    final = plan_of(tracks.vessel_displacement(spark, oracle.data_dir("sf0.01")))
+    assert "ais_messages" not in final
 
 
 def test_area_index_is_broadcast_after_count(spark):

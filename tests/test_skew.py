@@ -77,7 +77,9 @@ def test_hot_vessel_results_are_exact(spark, skewed_dir, no_broadcast, job, sql)
 
 
 def test_hot_vessel_partition_is_split_by_adaptive_execution(spark, skewed_dir, no_broadcast):
-    df = tracks.vessel_displacement(spark, skewed_dir)
+    from wakeline.plans import common
+
+    df = track_ops.track_end_fixes(common.position_reports(spark, skewed_dir))
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "skew=true" in plan

@@ -109,34 +109,32 @@ def vessel_displacement(reports: DataFrame, ties: str = "all") -> DataFrame:
     first fix's. Largest distance first.
 
     The end times come from a map-side-combined aggregate; one join back to
-    the reports then keeps only rows at those times, and each vessel's end
-    rows (the k + m rows its output pairs up) are paired after a shuffle of
-    those few rows.
+    the reports keeps only the rows at those times, which are checkpointed
+    (a handful per vessel) so the reports are not read again; first and last
+    rows are then paired by an equi-join on ``mmsi``, which Spark can spill,
+    so no vessel's rows are ever gathered into one list.
     """
     if ties == "one":
         return vessel_displacement_single(reports).orderBy(F.desc("distance_km"), "mmsi")
     if ties != "all":
         raise ValueError("ties must be 'all' or 'one'")
-    ends = track_end_fixes(reports.select("mmsi", "ts", "lat", "lon", "country"))
-    paired = ends.groupBy("mmsi").agg(
-        F.collect_list(F.when(F.col("is_first"), F.struct("ts", "lat", "lon", "country"))).alias("firsts"),
-        F.collect_list(F.when(F.col("is_last"), F.struct("ts", "lat", "lon"))).alias("lasts"),
+    ends = track_end_fixes(reports.select("mmsi", "ts", "lat", "lon", "country")).checkpoint(eager=True)
+    first = ends.where("is_first").select(
+        "mmsi",
+        F.col("ts").alias("first_ts"),
+        F.col("lat").alias("first_lat"),
+        F.col("lon").alias("first_lon"),
+        "country",
     )
-    rows = paired.select("mmsi", F.explode("firsts").alias("f"), "lasts").select(
-        "mmsi", "f", F.explode("lasts").alias("l")
+    last = ends.where("is_last").select(
+        "mmsi",
+        F.col("ts").alias("last_ts"),
+        F.col("lat").alias("last_lat"),
+        F.col("lon").alias("last_lon"),
     )
     return (
-        rows.select(
-            "mmsi",
-            F.col("f.ts").alias("first_ts"),
-            F.col("f.lat").alias("first_lat"),
-            F.col("f.lon").alias("first_lon"),
-            F.col("f.country").alias("country"),
-            F.col("l.ts").alias("last_ts"),
-            F.col("l.lat").alias("last_lat"),
-            F.col("l.lon").alias("last_lon"),
-            _distance("f.lat", "f.lon", "l.lat", "l.lon").alias("distance_km"),
-        )
+        first.join(last, "mmsi")
+        .withColumn("distance_km", _distance())
         .orderBy(F.desc("distance_km"), "mmsi")
     )
 
