@@ -31,7 +31,11 @@ def message_type_profile(messages: DataFrame) -> DataFrame:
 
 
 def flag_lookup_check(flags: DataFrame) -> DataFrame:
-    """MIDs listed more than once, with their distinct spellings in code-point order."""
+    """MIDs listed more than once, with their distinct spellings in code-point order.
+
+    This runs over the lookup, a dimension of at most one row per MID and
+    spelling; the set per MID holds its few distinct spellings.
+    """
     return (
         flags.groupBy("mid")
         .agg(F.count(F.lit(1)).alias("row_count"), F.array_sort(F.collect_set("country")).alias("countries"))
