@@ -33,8 +33,8 @@ def message_type_profile(messages: DataFrame) -> DataFrame:
 def flag_lookup_check(flags: DataFrame) -> DataFrame:
     """MIDs listed more than once, with their distinct spellings in code-point order.
 
-    This runs over the lookup, a dimension of at most one row per MID and
-    spelling; the set per MID holds its few distinct spellings.
+    This runs over the lookup, a small dimension table; the set kept per MID
+    holds only its distinct spellings, however often they repeat.
     """
     return (
         flags.groupBy("mid")
