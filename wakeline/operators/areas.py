@@ -121,6 +121,19 @@ def area_vessel_visits(matches: DataFrame) -> DataFrame:
     )
 
 
+def area_flags(matches: DataFrame) -> DataFrame:
+    """Per box and flag: vessels seen inside, each under its smallest country there.
+
+    A vessel counts once per box, under the smallest non-NULL country of its
+    rows inside that box (NULL if none). (vessel, box, country) triples are
+    de-duplicated with a hash aggregate first, so the string minimum only
+    sees one or two rows per vessel and box.
+    """
+    triples = matches.select("area_id", "mmsi", "country").distinct()
+    per_vessel = triples.groupBy("area_id", "mmsi").agg(F.min("country").alias("country"))
+    return per_vessel.groupBy("area_id", "country").agg(F.count(F.lit(1)).alias("vessel_count"))
+
+
 # A vessel unseen inside an area for longer than this many hours has left it.
 DEFAULT_STAY_GAP_HOURS = 6.0
 

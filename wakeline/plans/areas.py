@@ -46,6 +46,12 @@ def area_vessels_per_flag(
     return fleet.vessels_per_flag(matches)
 
 
+def area_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessels per flag state in every named area at once."""
+    matches, _ = _matches(spark, tables_dir)
+    return areas.area_flags(matches)
+
+
 def area_stays(
     spark: SparkSession, tables_dir: str, max_gap_hours: float = areas.DEFAULT_STAY_GAP_HOURS
 ) -> DataFrame:
@@ -115,3 +121,8 @@ SELECT s.area_id, s.mmsi, min(s.ts) AS arrival, max(s.ts) AS departure, count(*)
 FROM s JOIN m ON m.area_id = s.area_id AND m.mmsi = s.mmsi AND m.ts = s.ts
 GROUP BY s.area_id, s.mmsi, s.stay
 """
+
+AREA_FLAGS_SQL = _MATCHES + """
+, v AS (SELECT area_id, mmsi, min(country) AS country FROM m GROUP BY area_id, mmsi)
+SELECT area_id, country, count(*) AS vessel_count FROM v GROUP BY area_id, country
+"""
