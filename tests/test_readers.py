@@ -49,3 +49,18 @@ def test_long_id_lists_use_a_join_and_give_the_same_rows(spark):
 def test_central_angle_in_radians(spark):
     row = spark.range(1).select(haversine(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(90.0), unit="rad").alias("a")).first()
     assert row.a == pytest.approx(1.5707963267948966)
+
+
+def test_reordered_parquet_columns_load_the_same_rows(spark, scratch):
+    import shutil
+
+    from wakeline.plans import preparation
+
+    source = oracle.data_dir("sf0.001")
+    original = spark.read.parquet(os.path.join(source, "ais_messages.parquet"))
+    original.select(*reversed(original.columns)).write.parquet(os.path.join(scratch, "ais_messages.parquet"))
+    shutil.copy(os.path.join(source, "mid_flags.parquet"), os.path.join(scratch, "mid_flags.parquet"))
+    a = preparation.load_messages(spark, source)
+    b = preparation.load_messages(spark, scratch)
+    assert a.columns == b.columns
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
