@@ -63,4 +63,8 @@ def test_reordered_parquet_columns_load_the_same_rows(spark, scratch):
     a = preparation.load_messages(spark, source)
     b = preparation.load_messages(spark, scratch)
     assert a.columns == b.columns
-    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+    def rows(df):
+        return sorted((tuple("nan" if v != v else v for v in r) for r in df.collect()), key=repr)
+
+    assert rows(a) == rows(b)
