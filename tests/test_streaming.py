@@ -77,6 +77,8 @@ def test_running_aggregates_ignore_arrival_order(spark, pieces, flags, name):
     jobs.run_report_aggregate(spark, name, landing, flags, output, checkpoint, max_files_per_trigger=1)
     result = jobs.read_aggregate(spark, name, output)
     oracle.assert_matches(result, AGGREGATE_SQL[name], oracle.data_dir(SCALE))
+    if name != "hourly_density":
+        assert len(snapshots.published(spark, f"{output}/result")) >= 3
 
 
 def test_hourly_density_with_watermark_in_arrival_order(spark, pieces, flags):

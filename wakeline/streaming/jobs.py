@@ -14,7 +14,8 @@ Stateless jobs append to a Parquet file sink, which commits each batch
 exactly once. Running aggregates keep their state in Spark's state store
 (part of the checkpoint) and, in update mode, append only the keys each
 micro-batch changed to a change log; readers take each key's newest value,
-and ``compact`` folds the log into a base snapshot. Because the state is per
+and ``compact`` folds the log into a base snapshot. The per-vessel
+aggregates also publish their finished table after every micro-batch. Because the state is per
 vessel, or per hour, cell and vessel, and never per message, the final table
 does not depend on arrival order or batch boundaries. Hourly density evicts
 hours older than its watermark from the state store.
@@ -36,7 +37,7 @@ from wakeline.operators.layers import with_cells
 from wakeline.operators.positions import position_reports
 from wakeline.plans import common
 from wakeline.plans.search import DEFAULT_BOX, DEFAULT_FLAG_TEXT
-from wakeline.sources import schemas
+from wakeline.sources import schemas, snapshots
 from wakeline.sources.readers import Tables
 from wakeline.sources.workspace import job_dir
 from wakeline.streaming import feeds
@@ -80,11 +81,16 @@ def run_aggregate(
     max_files_per_trigger: int | None = None,
     interval: str | None = None,
     compact_every: int | None = feeds.COMPACT_EVERY,
+    finish: Transform | None = None,
 ):
-    """Keep ``state(stream)``, keyed by ``keys``, current under ``output`` as a change log."""
+    """Keep ``state(stream)``, keyed by ``keys``, current under ``output`` as a change log.
+
+    With ``finish`` the shaped result is also published after every batch.
+    """
     messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
     return feeds.append_changes(
-        state(messages), output, keys, checkpoint, once=once, interval=interval, compact_every=compact_every
+        state(messages), output, keys, checkpoint, once=once, interval=interval, compact_every=compact_every,
+        finish=finish,
     )
 
 
@@ -246,9 +252,13 @@ def run_report_aggregate(
 ):
     """Keep one of ``AGGREGATES`` over the position reports of arriving files.
 
-    ``watermark_hours`` applies to hourly density only.
+    ``watermark_hours`` applies to hourly density only. The per-vessel
+    aggregates also publish their finished table after every batch; hourly
+    cells are resolved when read, since a cell-hour needs all its vessels.
     """
-    state, keys, _ = AGGREGATES[name]
+    state, keys, finish = AGGREGATES[name]
+    if name != "hourly_density":
+        trigger.setdefault("finish", finish)
 
     def build(messages: DataFrame) -> DataFrame:
         reports = stream_position_reports(messages, flags)
@@ -260,8 +270,16 @@ def run_report_aggregate(
 
 
 def read_aggregate(spark: SparkSession, name: str, output: str) -> DataFrame | None:
-    """The current result of a running aggregate, or None before anything arrived."""
+    """The current result of a running aggregate, or None before anything arrived.
+
+    The table published after the newest batch is read when there is one;
+    otherwise the result is resolved from the change log.
+    """
     _, keys, finish = AGGREGATES[name]
+    results = snapshots.published(spark, f"{output}/result")
+    logs = snapshots.published(spark, f"{output}/log")
+    if results and logs and results[-1][0] >= logs[-1][0]:
+        return spark.read.parquet(results[-1][1])
     current = feeds.read_changes(spark, output, keys)
     return None if current is None else finish(current.drop(feeds.BATCH_COLUMN))
 
