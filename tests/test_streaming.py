@@ -33,8 +33,15 @@ def flags(spark):
 
 
 def land(files, landing, start):
+    """Copy files into the landing folder as arrivals, one second apart in that order."""
+    import time
+
+    now = time.time()
     for i, path in enumerate(files):
-        shutil.copy(path, os.path.join(landing, f"m{start + i:04d}.parquet"))
+        target = os.path.join(landing, f"m{start + i:04d}.parquet")
+        shutil.copy(path, target)
+        stamp = now - 3600 + (start + i)
+        os.utime(target, (stamp, stamp))
 
 
 def test_cleaning_survives_restart_without_loss_or_repeat(spark, pieces, flags):
