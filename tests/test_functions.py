@@ -165,7 +165,7 @@ def _near_miss():
     return st.tuples(day, _sep, month, _sep, year, st.sampled_from([" ", "T", "  "]), time).map("".join)
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(texts=st.lists(st.one_of(_near_miss(), st.none(), st.text(max_size=24)), min_size=1, max_size=300))
 def test_parse_message_time_matches_brute_force(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")

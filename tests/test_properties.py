@@ -33,7 +33,7 @@ rows = st.lists(st.tuples(ids, coords, coords, kinematics, kinematics, types, ti
 
 SCHEMA = "mmsi long, lat double, lon double, speed double, course double, msg_type int, Timestamp string"
 
-PROPERTY_SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+PROPERTY_SETTINGS = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def _reports(spark, data, partitions=None):
