@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from wakeline.operators import fleet, layers
+from wakeline.operators import layers
 from wakeline.plans import common
 from wakeline.plans import fleet as fleet_jobs
 from wakeline.plans import layers as layer_jobs
