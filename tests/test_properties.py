@@ -83,3 +83,47 @@ def test_repartitioning_changes_nothing(spark, data):
     for op in (fleet.vessels_per_flag, fleet.avg_speed, tracks.vessel_displacement, tracks.latest_position,
                layers.map_density):
         assert _bag(op(one)) == _bag(op(many))
+
+
+boxes = st.lists(
+    st.tuples(
+        st.one_of(st.floats(-95, 95, allow_nan=False), st.none(), st.sampled_from([-90.0, 90.0, 0.0])),
+        st.one_of(st.floats(-95, 95, allow_nan=False), st.sampled_from([-90.0, 90.0, 0.0])),
+        st.one_of(st.floats(-185, 185, allow_nan=False), st.sampled_from([-180.0, 180.0, 179.0])),
+        st.one_of(st.floats(-185, 185, allow_nan=False), st.sampled_from([-180.0, 180.0, -179.0])),
+    ),
+    min_size=1,
+    max_size=8,
+)
+points = st.lists(
+    st.tuples(
+        st.one_of(st.floats(-90, 90, allow_nan=False), st.sampled_from([-90.0, 90.0, 0.0, 0.5])),
+        st.one_of(st.floats(-180, 180, allow_nan=False), st.sampled_from([-180.0, 180.0, 179.5, -179.5])),
+    ),
+    min_size=1,
+    max_size=60,
+)
+
+
+@PROPERTY_SETTINGS
+@given(box_rows=boxes, point_rows=points)
+def test_area_matching_equals_brute_force(spark, box_rows, point_rows):
+    from wakeline.operators.areas import match_areas
+
+    areas_df = spark.createDataFrame(
+        [(i, f"a{i}", *b) for i, b in enumerate(box_rows)],
+        "area_id long, area_name string, lat_min double, lat_max double, lon_min double, lon_max double",
+    )
+    reports = spark.createDataFrame(
+        [(j, lat, lon) for j, (lat, lon) in enumerate(point_rows)], "mmsi int, lat double, lon double"
+    )
+    got = sorted((r.area_id, r.mmsi) for r in match_areas(reports, areas_df).collect())
+    want = []
+    for i, (lat_min, lat_max, lon_min, lon_max) in enumerate(box_rows):
+        if None in (lat_min, lat_max, lon_min, lon_max) or lat_min > lat_max:
+            continue
+        for j, (lat, lon) in enumerate(point_rows):
+            lon_ok = lon_min <= lon <= lon_max if lon_min <= lon_max else (lon >= lon_min or lon <= lon_max)
+            if lat_min <= lat <= lat_max and lon_ok:
+                want.append((i, j))
+    assert got == sorted(want)
