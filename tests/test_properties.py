@@ -127,3 +127,45 @@ def test_area_matching_equals_brute_force(spark, box_rows, point_rows):
             if lat_min <= lat <= lat_max and lon_ok:
                 want.append((i, j))
     assert got == sorted(want)
+
+
+fixes = st.lists(
+    st.tuples(
+        st.sampled_from([1, 2, 3]),
+        st.integers(0, 72 * 60).map(lambda m: dt.datetime(2026, 3, 1) + dt.timedelta(minutes=m)),
+        st.sampled_from([0.0, 0.5, 1.0, 30.0]),
+        st.sampled_from([0.0, 0.5, 10.0]),
+    ),
+    min_size=1,
+    max_size=50,
+)
+
+
+def _haversine_km(a_lat, a_lon, b_lat, b_lon):
+    p1, p2 = math.radians(a_lat), math.radians(b_lat)
+    h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(b_lon - a_lon) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * math.asin(math.sqrt(min(1.0, h)))
+
+
+@PROPERTY_SETTINGS
+@given(rows=fixes, gap_hours=st.sampled_from([0.0, 0.5, 1.0, 2.5, 12.0]))
+def test_gaps_and_jumps_equal_brute_force(spark, rows, gap_hours):
+    from wakeline.operators.gaps import vessel_track_gaps
+    from wakeline.operators.jumps import position_jumps
+
+    df = spark.createDataFrame(rows, "mmsi int, ts timestamp, lat double, lon double")
+    got_gaps = sorted((r.mmsi, r.gap_start, r.gap_end) for r in vessel_track_gaps(df, gap_hours).collect())
+    got_jumps = sorted((r.mmsi, r.from_ts, r.from_lat, r.from_lon, r.to_ts) for r in position_jumps(df, 60.0).collect())
+    want_gaps, want_jumps = [], []
+    for vessel in {r[0] for r in rows}:
+        times = sorted({r[1] for r in rows if r[0] == vessel})
+        for a, b in zip(times, times[1:]):
+            if (b - a).total_seconds() > gap_hours * 3600:
+                want_gaps.append((vessel, a, b))
+        fx = sorted({(r[1], r[2], r[3]) for r in rows if r[0] == vessel})
+        for a, b in zip(fx, fx[1:]):
+            seconds = (b[0] - a[0]).total_seconds()
+            if seconds > 0 and _haversine_km(a[1], a[2], b[1], b[2]) / 1.852 / (seconds / 3600) > 60.0:
+                want_jumps.append((vessel, a[0], a[1], a[2], b[0]))
+    assert got_gaps == sorted(want_gaps)
+    assert got_jumps == sorted(want_jumps)
