@@ -169,3 +169,35 @@ def test_gaps_and_jumps_equal_brute_force(spark, rows, gap_hours):
                 want_jumps.append((vessel, a[0], a[1], a[2], b[0]))
     assert got_gaps == sorted(want_gaps)
     assert got_jumps == sorted(want_jumps)
+
+
+visits = st.lists(
+    st.tuples(
+        st.sampled_from([1, 2]),
+        st.sampled_from([7, 8]),
+        st.integers(0, 96 * 60).map(lambda m: dt.datetime(2026, 3, 1) + dt.timedelta(minutes=m)),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+@PROPERTY_SETTINGS
+@given(rows=visits, gap_hours=st.sampled_from([1.0, 3.0, 6.0, 24.0]))
+def test_area_stays_equal_brute_force(spark, rows, gap_hours):
+    from wakeline.operators.areas import area_stays
+
+    df = spark.createDataFrame(rows, "area_id long, mmsi int, ts timestamp")
+    got = sorted((r.area_id, r.mmsi, r.arrival, r.departure, r.fixes) for r in area_stays(df, gap_hours).collect())
+    want = []
+    for area, vessel in {(r[0], r[1]) for r in rows}:
+        times = sorted(r[2] for r in rows if (r[0], r[1]) == (area, vessel))
+        start, count = times[0], 1
+        for a, b in zip(times, times[1:]):
+            if (b - a).total_seconds() > gap_hours * 3600:
+                want.append((area, vessel, start, a, count))
+                start, count = b, 1
+            else:
+                count += 1
+        want.append((area, vessel, start, times[-1], count))
+    assert got == sorted(want)
