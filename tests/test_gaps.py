@@ -5,6 +5,7 @@ from wakeline.operators.gaps import vessel_track_gaps
 
 def test_gaps_within_and_across_days(spark):
     t = dt.datetime
+    # Fixes made up for the test.
     rows = [
         (1, t(2026, 3, 1, 1, 0)),
         (1, t(2026, 3, 1, 14, 0)),   # 13 h after the first fix, same day
@@ -32,6 +33,7 @@ def test_area_stays_split_at_long_silences_and_keep_tied_fixes(spark):
     from wakeline.operators.areas import area_stays
 
     t = dt.datetime
+    # Area visits made up for the test.
     rows = [
         (1, 7, t(2026, 3, 1, 0, 0)),
         (1, 7, t(2026, 3, 1, 5, 0)),    # 5 h later: same stay
@@ -56,6 +58,7 @@ def test_position_jumps_within_and_across_hours(spark):
     from wakeline.operators.jumps import position_jumps
 
     t = dt.datetime
+    # Fixes made up for the test, with a deliberate jump out and back.
     rows = [
         (1, t(2026, 3, 1, 10, 0), 0.0, 0.0),
         (1, t(2026, 3, 1, 10, 0), 0.0, 0.0),    # delivered twice

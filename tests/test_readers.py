@@ -16,6 +16,7 @@ from wakeline.sources.schemas import FLAG_SCHEMA
 
 def test_missing_required_column_is_named(spark, scratch):
     path = os.path.join(scratch, "m.csv")
+    # A feed made up for the test, lacking the course column.
     with open(path, "w") as fh:
         fh.write("mmsi,lat,lon,speed\n257000001,60,5,1\n")
     with pytest.raises(ValueError, match="course"):
@@ -24,6 +25,7 @@ def test_missing_required_column_is_named(spark, scratch):
 
 def test_json_lookup_binds_by_name_and_tolerates_bad_values(spark, scratch):
     path = os.path.join(scratch, "flags.json")
+    # A lookup made up for the test, with a deliberately malformed MID.
     with open(path, "w") as fh:
         for row in ({"country": "Norvalen", "mid": 259}, {"mid": "not a number", "country": "X"}, {"mid": 219}):
             fh.write(json.dumps(row) + "\n")

@@ -33,6 +33,7 @@ def test_publish_by_version_is_found(spark, scratch):
 
 
 def test_point_layer_round_trip_keeps_every_row(spark, scratch):
+    # Points made up for the test, with a repeated row and a missing id.
     points = spark.createDataFrame(
         [(259990417, 10.5, 59.0), (259990417, 10.5, 59.0), (219000003, -179.5, 0.0), (None, 1.0, 2.0),
          (2570005, 10.563232691893944, 60.56575631054939)],
