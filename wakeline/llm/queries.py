@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import contamination, exact_copies, licenses, near_copies, packing, pseudonyms, quality, secret_scan, token_counts
+from wakeline.llm import contamination, exact_copies, licenses, near_copies, packing, pseudonyms, quality, repeats, secret_scan, token_counts
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,3 +100,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 three-word shingles, link by link."""
     return near_copies.near_copies(documents(spark, tables_dir), width=3, percent=85)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without long strings from earlier documents."""
+    return repeats.without_repeats(documents(spark, tables_dir)).drop("kept")
