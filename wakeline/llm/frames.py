@@ -45,13 +45,15 @@ def settled(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def small(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def small(frame: DataFrame, rows: int = BROADCAST_ROWS, width: Column | None = None) -> DataFrame:
     """The rows marked for broadcast if they are at most ``rows`` narrow ones, else as they are.
 
-    Beyond the limit Spark shuffles both sides of the join and splits skewed
-    keys. ``frame`` is counted, so it should be settled or cheap.
+    ``width`` tells for how many narrow rows a row with an array counts. Beyond
+    the limit Spark shuffles both sides of the join and splits skewed keys.
+    ``frame`` is read to count it, so it should be settled or cheap.
     """
-    return F.broadcast(frame) if frame.count() <= rows else frame
+    total = frame.count() if width is None else frame.agg(F.sum(width)).first()[0] or 0
+    return F.broadcast(frame) if total <= rows else frame
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:

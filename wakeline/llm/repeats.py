@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ PART_BYTES = 16_000_000
 BLOCK_STRETCHES = 20_000
 # An anchor with more occurrences is compared string by string, spread over all tasks.
 FREQUENT = 5_000
+SPANS = "array<struct<start:long,end:long>>"
+RUNS = ["anchor", "name", "first", "last", "owner"]
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -70,7 +73,7 @@ def _shared_anchors(firsts: DataFrame, parts: int) -> DataFrame:
 
     Places of frequent anchors are given as ``-1 - place``.
     """
-    names = ["hashes", "docs", "places", "counts"]
+    names, kinds = ["hashes", "docs", "places", "counts"], [np.uint32, np.int64, np.int32, np.int32]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.chunks(batches):
@@ -87,17 +90,21 @@ def _shared_anchors(firsts: DataFrame, parts: int) -> DataFrame:
             counts[starts[several]] = lengths[several]
             counts[ragged.expand(starts[several] + 1, lengths[several] - 1)] = 0
             part = np.where(counts > 0, hashes % np.uint64(parts), places % parts).astype(np.int64)
-            order = np.argsort(part, kind="stable")
+            # Within a part 32 more bits of the hash do; in order of documents the rest packs well.
+            hashes = hashes // np.uint64(parts)
+            order = np.lexsort((places, docs, part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
             frequent = np.repeat(lengths, lengths) > FREQUENT
             counts = np.where((counts == 0) & frequent, -1, counts)
-            columns = [hashes.view(np.int64), docs, places, counts]
+            columns = [c.astype(kind) for c, kind in zip((hashes, docs, places, counts), kinds)]
             cells = [pa.array([c[order[cuts[p] : cuts[p + 1]]].tobytes() for p in used], pa.binary()) for c in columns]
             yield pa.RecordBatch.from_arrays([pa.array(used), *cells], ["part", *names])
 
     def answer(table: pa.Table) -> pa.Table:
-        hashes, docs, places, counts = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.int64) for c in names)
+        hashes, docs, places, counts = (
+            np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in zip(names, kinds)
+        )
         known = counts <= 0
         order = np.lexsort((docs, hashes, known))[: int((~known).sum())]
         starts, lengths = _by_group(hashes[order])
@@ -111,7 +118,7 @@ def _shared_anchors(firsts: DataFrame, parts: int) -> DataFrame:
         return pa.table([pa.array(np.concatenate([docs[chosen], docs[known]])), pa.array(found)], ["doc_id", "place"])
 
     asked = firsts.select("doc_id", "text").mapInArrow(ask, "part long, hashes binary, docs binary, places binary, counts binary")
-    found = asked.groupBy("part").applyInArrow(answer, "doc_id long, place long")
+    found = asked.groupBy("part").applyInArrow(answer, "doc_id long, place int")
     return found.groupBy("doc_id").agg(F.collect_list("place").alias("anchors"))
 
 
@@ -126,7 +133,7 @@ def _stretches(firsts: DataFrame) -> DataFrame:
             places = positions - bounds[row]
             listed = batch.column("anchors")
             owner = np.repeat(np.arange(batch.num_rows), np.array(listed.value_lengths(), np.int64))
-            wanted = np.array(listed.flatten(), np.int64)
+            wanted = np.array(listed.flatten()).astype(np.int64)
             often = wanted < 0
             wanted = owner << 40 | np.where(often, -1 - wanted, wanted)
             here = row << 40 | places
@@ -153,7 +160,22 @@ def _stretches(firsts: DataFrame) -> DataFrame:
 
 
 def _first_owners(table: pa.Table) -> pa.Table:
-    """For each distinct stretch, runs of strings with the smallest ``doc_id`` that has them."""
+    """For each distinct stretch, runs of strings with the smallest ``doc_id`` that has them.
+
+    An anchor's only stretch is the same in all its documents and needs no comparison.
+    """
+    anchor = np.array(table.column("anchor"), np.int64)
+    _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
+    alone = members[group] == 1
+    lone = table.filter(pa.array(alone))
+    ends = np.array(pc.binary_length(lone.column("stretch")), np.int64) - LENGTH
+    columns = [lone.column("anchor"), lone.column("name"), pa.array(np.zeros(len(ends), np.int64)), pa.array(ends), lone.column("least")]
+    lone = pa.table(columns, RUNS)
+    return lone if alone.all() else pa.concat_tables([lone, _sorted_owners(table.filter(pa.array(~alone)))])
+
+
+def _sorted_owners(table: pa.Table) -> pa.Table:
+    """The same for anchors with several stretches, through a suffix array over them."""
     parts = [np.frombuffer(s, np.uint8) for s in table.column("stretch").to_pylist()]
     sizes = np.array([len(p) for p in parts])
     text = np.concatenate(parts)
@@ -173,14 +195,32 @@ def _first_owners(table: pa.Table) -> pa.Table:
     which = owner[first]
     columns = [table.column(c).take(pa.array(which)) for c in ("anchor", "name")]
     columns += [pa.array(first - begins[which]), pa.array(last - begins[which]), pa.array(least[first])]
-    return pa.table(columns, ["anchor", "name", "first", "last", "owner"])
+    return pa.table(columns, RUNS)
+
+
+def _united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Overlapping spans of a row made one."""
+    for batch in batches:
+        spans = batch.column("spans")
+        row = np.repeat(np.arange(batch.num_rows), np.array(spans.value_lengths(), np.int64)) << 40
+        values = spans.flatten()
+        start, end = (row + np.array(values.field(k), np.int64) for k in range(2))
+        order = np.argsort(start, kind="stable")
+        start, reach = start[order], np.maximum.accumulate(end[order])
+        new = np.append(True, start[1:] > reach[:-1])[: len(start)]
+        last = np.append(np.flatnonzero(new)[1:] - 1, len(start) - 1)
+        within = (1 << 40) - 1
+        cuts = np.searchsorted(start[new] >> 40, np.arange(batch.num_rows + 1)).astype(np.int32)
+        united = pa.StructArray.from_arrays([pa.array(start[new] & within), pa.array(reach[last] & within)], ["start", "end"])
+        columns = [batch.column("doc_id"), batch.column("text_key"), pa.ListArray.from_arrays(pa.array(cuts), united)]
+        yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, copied, spans`` for every row that repeats something.
 
     ``copied`` marks texts that a smaller ``doc_id`` has as a whole; others
-    list the byte ranges they repeat, which may overlap.
+    list the byte ranges they repeat, in order.
     """
     on_workers(docs.sparkSession)
     rows = texts(docs).where("doc_id is not null")
@@ -194,7 +234,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     total = owners.agg(F.sum("size")).first()[0] or 0
     shared = settled(_shared_anchors(firsts, 1 + total // PART_BYTES))
-    stretches = _stretches(firsts.join(small(shared), "doc_id"))
+    stretches = _stretches(firsts.join(small(shared, width=1 + F.size("anchors") / 8), "doc_id"))
     distinct = stretches.groupBy("anchor", "name").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.first("stretch").alias("stretch"))
     blocks = 1 + shared.select(F.sum(F.size("anchors"))).first()[0] // BLOCK_STRETCHES if shared.count() else 1
     block = F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")
@@ -202,7 +242,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = stretches.drop("stretch").join(owned, ["anchor", "name"]).where("owner < doc_id")
     span = F.struct((F.col("begin") + F.col("first")).alias("start"), (F.col("begin") + F.col("last") + LENGTH).alias("end"))
     spans = found.groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("spans"))
-    whole = copies.select("doc_id", "text_key", F.lit(True).alias("copied"), F.lit(None).cast("array<struct<start:long,end:long>>").alias("spans"))
+    spans = spans.mapInArrow(_united, f"doc_id long, text_key long, spans {SPANS}")
+    whole = copies.select("doc_id", "text_key", F.lit(True).alias("copied"), F.lit(None).cast(SPANS).alias("spans"))
     return spans.select("doc_id", "text_key", F.lit(False).alias("copied"), "spans").unionByName(whole)
 
 
@@ -216,7 +257,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     each other.
     """
     spans = settled(repeated_spans(docs))
-    rows = texts(docs).withColumn("text_key", F.xxhash64("text")).join(small(spans), ["doc_id", "text_key"], "left")
+    rows = texts(docs).withColumn("text_key", F.xxhash64("text")).join(
+        small(spans, width=1 + F.greatest(F.size("spans"), F.lit(0))), ["doc_id", "text_key"], "left"
+    )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.chunks(batches):
