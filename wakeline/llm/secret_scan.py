@@ -25,7 +25,8 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-WORD = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
+# Ordinary strings to learn from; longer ones may be secrets that no known form covers.
+WORD = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{3,19}(?![A-Za-z0-9+/_=-])")
 KINDS = ("assign", "access", "hex", "random")
 MARGIN = 12.0
 RANDOM_ALPHABETS = (
@@ -77,10 +78,13 @@ def train(samples: DataFrame) -> np.ndarray:
     on_workers(samples.sparkSession)
     samples = samples.select("value", "random").dropna()
     found = samples.mapInArrow(count, "kind long, pair long, n long").groupBy("kind", "pair").agg(F.sum("n").alias("n"))
-    counts = np.full((2, 128, 128), 0.05)
+    counts = np.zeros((2, 128, 128))
     for kind, pair, n in found.collect():
         counts[kind, pair // 128, pair % 128] += n
-    log = np.log(counts / counts.sum(axis=2, keepdims=True))
+    # Pairs seen seldom or never lean on how common their second character is.
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    single /= single.sum(axis=2, keepdims=True)
+    log = np.log((counts + 2 * single) / (counts.sum(axis=2, keepdims=True) + 2))
     return (log[1] - log[0]).ravel()
 
 
