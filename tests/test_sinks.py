@@ -60,8 +60,8 @@ def test_cleaning_snapshot_splits_every_row_once(spark, scratch):
     tables_dir = oracle.data_dir("odd")
     enriched = common.enriched_messages(spark, tables_dir)
     snapshot = preparation.land_cleaning(enriched, os.path.join(scratch, "cleaning"))
-    cleaned = preparation.read_cleaned(spark, snapshot)
-    rejects = preparation.read_quarantine(spark, snapshot)
+    cleaned = preparation.read_cleaned(enriched, snapshot)
+    rejects = preparation.read_quarantine(enriched, snapshot)
     assert cleaned.count() + rejects.count() == enriched.count()
     oracle.assert_matches(cleaned, preparation.CLEAN_MESSAGES_SQL, tables_dir)
     assert cleaned.columns == quality.clean_messages(enriched).columns

@@ -84,25 +84,25 @@ def test_running_aggregates_ignore_arrival_order(spark, pieces, flags, name):
     jobs.run_report_aggregate(spark, name, landing, flags, output, checkpoint, max_files_per_trigger=1)
     result = jobs.read_aggregate(spark, name, output)
     oracle.assert_matches(result, AGGREGATE_SQL[name], oracle.data_dir(SCALE))
-    if name != "hourly_density":
-        assert len(snapshots.published(spark, f"{output}/result")) >= 3
+    assert len(snapshots.published(spark, f"{output}/result")) >= 3
 
 
-def test_hourly_density_with_watermark_in_arrival_order(spark, pieces, flags):
+def test_late_files_count_in_hourly_density(spark, pieces, flags):
+    """The older half of the feed arrives on a later run, weeks behind the newer one."""
     base = tempfile.mkdtemp(prefix="wakeline-stream-")
     landing = os.path.join(base, "landing")
     os.makedirs(landing)
     output, checkpoint = os.path.join(base, "out"), os.path.join(base, "ck")
-    land(pieces, landing, 0)
-    jobs.run_report_aggregate(
-        spark, "hourly_density", landing, flags, output, checkpoint,
-        watermark_hours=jobs.HOURLY_WATERMARK_HOURS, max_files_per_trigger=1, compact_every=2,
-    )
+    half = len(pieces) // 2
+    for start, part in enumerate((pieces[half:], pieces[:half])):
+        land(part, landing, start * len(pieces))
+        jobs.run_report_aggregate(
+            spark, "hourly_density", landing, flags, output, checkpoint, max_files_per_trigger=1, compact_every=2
+        )
     assert len(snapshots.published(spark, f"{output}/base")) >= 2
     assert len(feeds.folded_batches(spark, output)) >= 4
     result = jobs.read_aggregate(spark, "hourly_density", output)
     oracle.assert_matches(result, layers.HOURLY_DENSITY_SQL, oracle.data_dir(SCALE))
-    assert len(snapshots.published(spark, f"{output}/log")) >= 6
 
 
 def test_watch_list_hits_and_area_alerts(spark, pieces, flags):

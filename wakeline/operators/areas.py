@@ -47,8 +47,9 @@ def area_index(areas: DataFrame, cell_deg: float = INDEX_CELL_DEG) -> DataFrame:
     lon_hi = grid_cell(_clamp(F.col("lon_max"), -180.0, 180.0), cell_deg)
     east = grid_cell(F.lit(180.0), cell_deg)
     west = grid_cell(F.lit(-180.0), cell_deg)
+    # Both edges of a crossing box may lie in one cell; a cell listed twice would count its fixes twice.
     lon_cells = F.when(F.col("lon_min") <= F.col("lon_max"), F.sequence(lon_lo, lon_hi)).otherwise(
-        F.concat(F.sequence(lon_lo, east), F.sequence(west, lon_hi))
+        F.array_distinct(F.concat(F.sequence(lon_lo, east), F.sequence(west, lon_hi)))
     )
     return (
         usable_areas(areas)

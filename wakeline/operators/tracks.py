@@ -65,8 +65,8 @@ def track_end_fixes(reports: DataFrame) -> DataFrame:
     combined map-side and are checkpointed to the session's shared checkpoint
     folder, which also gives their exact row count: up to
     ``BROADCAST_VESSELS`` vessels they are broadcast, so the reports are
-    joined where they lie and never shuffled; beyond it both sides shuffle
-    on ``mmsi`` and adaptive execution splits a hot vessel's partition.
+    joined where they lie and never shuffled; beyond it both sides shuffle on
+    ``(mmsi, ts)``, which spreads the reports of a busy vessel.
     """
     work_root(reports.sparkSession)
     bounds = reports.groupBy("mmsi").agg(
@@ -74,16 +74,17 @@ def track_end_fixes(reports: DataFrame) -> DataFrame:
         F.max("ts").alias("t_last"),
         F.count_if(F.col("ts").isNull()).alias("untimed"),
     ).checkpoint(eager=True)
+    times = F.explode(F.array_distinct(F.array("t_first", "t_last"))).alias("ts")
+    ends = bounds.select("mmsi", times, "t_first", "t_last", "untimed").where(F.col("ts").isNotNull())
+    ends = ends.select(
+        "mmsi",
+        "ts",
+        ((F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)).alias("is_first"),
+        (F.col("ts") == F.col("t_last")).alias("is_last"),
+    ).where("is_first or is_last")
     if bounds.count() <= BROADCAST_VESSELS:
-        bounds = F.broadcast(bounds)
-    is_first = (F.col("ts") == F.col("t_first")) & (F.col("untimed") == 0)
-    is_last = F.col("ts") == F.col("t_last")
-    return (
-        reports.join(bounds, "mmsi")
-        .where(is_first | is_last)
-        .withColumns({"is_first": is_first, "is_last": is_last})
-        .drop("t_first", "t_last", "untimed")
-    )
+        ends = F.broadcast(ends)
+    return reports.join(ends, ["mmsi", "ts"]).select(*reports.columns, "is_first", "is_last")
 
 
 def first_fixes(reports: DataFrame) -> DataFrame:

@@ -37,23 +37,31 @@ def land_cleaning(enriched: DataFrame, table: str) -> str:
 
     Every enriched row is labelled with its outcome (``kept`` or the first
     rule it fails), its time is parsed, and the whole is written once,
-    partitioned by outcome. The ``outcome=kept`` partition is the cleaned
-    table and the other partitions beside it are the quarantine; readers
-    prune to the partitions they need. The raw feed is scanned once.
+    partitioned by whether it is kept. One partition is the cleaned table and
+    the other the quarantine; readers prune to the one they need, and a task
+    writes at most two files. The raw feed is scanned once.
     """
+    return snapshots.write_table(_labelled(enriched), table, partition_by=["kept"])
+
+
+def _labelled(enriched: DataFrame) -> DataFrame:
     labelled = quality.with_outcome(enriched).withColumn("ts", parse_message_time("Timestamp"))
-    return snapshots.write_table(labelled, table, partition_by=["outcome"])
+    return labelled.withColumn("kept", F.col("outcome") == quality.KEPT)
 
 
-def read_cleaned(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The cleaned table of a cleaning snapshot, with the columns of ``clean_messages``."""
-    kept = spark.read.parquet(snapshot).where(F.col("outcome") == quality.KEPT).drop("outcome")
+def read_cleaned(enriched: DataFrame, snapshot: str) -> DataFrame:
+    """The cleaned table of a cleaning snapshot, with the columns of ``clean_messages``.
+
+    ``enriched`` gives the columns only; a feed without rows leaves no file to tell them.
+    """
+    rows = enriched.sparkSession.read.schema(_labelled(enriched).schema).parquet(snapshot)
+    kept = rows.where("kept").drop("outcome", "kept")
     return quality.typed_and_timed(kept)
 
 
-def read_quarantine(spark: SparkSession, snapshot: str) -> DataFrame:
+def read_quarantine(enriched: DataFrame, snapshot: str) -> DataFrame:
     """The quarantined rows of a cleaning snapshot: raw values and the reason."""
-    rows = spark.read.parquet(snapshot).where(F.col("outcome") != quality.KEPT)
+    rows = enriched.sparkSession.read.schema(_labelled(enriched).schema).parquet(snapshot).where("not kept")
     return rows.select(*quality.REJECT_COLUMNS, F.col("outcome").alias("reason"))
 
 
@@ -64,8 +72,8 @@ def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     the quarantine as written.
     """
     table = f"{job_dir(spark, 'cleaning', tables_dir)}/{CLEANING_TABLE}"
-    snapshot = land_cleaning(common.enriched_messages(spark, tables_dir), table)
-    return read_quarantine(spark, snapshot)
+    enriched = common.enriched_messages(spark, tables_dir)
+    return read_quarantine(enriched, land_cleaning(enriched, table))
 
 
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

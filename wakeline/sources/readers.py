@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -86,6 +87,11 @@ def read_table(
     if fmt in TEXT_FORMATS:
         opts.setdefault("header", "true")
         opts["inferSchema"] = "false"
+        # Files of one folder with another column order are an error, never swapped values.
+        opts["enforceSchema"] = "false"
+    if fmt == "json":
+        # JSON binds by name; declared names spare the pass that would infer them.
+        reader = reader.schema(StructType([StructField(f.name, StringType()) for f in schema.fields]))
     df = reader.options(**opts).load(path)
     return bind_by_name(df, schema, required=required, keep_extra=keep_extra)
 

@@ -30,8 +30,9 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach (HDFS, object store)"
             )
-        root = tempfile.mkdtemp(prefix="wakeline-")
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
+        # Spark makes a folder of its own in there and names that one from now on.
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -14,11 +14,10 @@ Stateless jobs append to a Parquet file sink, which commits each batch
 exactly once. Running aggregates keep their state in Spark's state store
 (part of the checkpoint) and, in update mode, append only the keys each
 micro-batch changed to a change log; readers take each key's newest value,
-and ``compact`` folds the log into a base snapshot. The per-vessel
-aggregates also publish their finished table after every micro-batch. Because the state is per
-vessel, or per hour, cell and vessel, and never per message, the final table
-does not depend on arrival order or batch boundaries. Hourly density evicts
-hours older than its watermark from the state store.
+and ``compact`` folds the log into a base snapshot. Hourly density logs each
+micro-batch's own counts instead, which readers add up, so it needs no state.
+Every aggregate also publishes its finished table after every micro-batch, and
+no final table depends on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
@@ -82,15 +81,17 @@ def run_aggregate(
     interval: str | None = None,
     compact_every: int | None = feeds.COMPACT_EVERY,
     finish: Transform | None = None,
+    per_batch: Transform | None = None,
 ):
     """Keep ``state(stream)``, keyed by ``keys``, current under ``output`` as a change log.
 
-    With ``finish`` the shaped result is also published after every batch.
+    With ``finish`` the shaped result is also published after every batch. With
+    ``per_batch`` the stream's rows are counted batch by batch and added up.
     """
     messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
     return feeds.append_changes(
         state(messages), output, keys, checkpoint, once=once, interval=interval, compact_every=compact_every,
-        finish=finish,
+        finish=finish, per_batch=per_batch,
     )
 
 
@@ -119,15 +120,15 @@ def run_cleaning(spark: SparkSession, source: str, flags: DataFrame, output: str
     )
 
 
-def read_landed_positions(spark: SparkSession, output: str) -> DataFrame:
+def read_landed_positions(spark: SparkSession, output: str, like: DataFrame | None = None) -> DataFrame:
     """The landed position-report table of a cleaning stream."""
-    rows = feeds.read_appended(spark, output).where(F.col("outcome") == POSITION_REPORT).drop("outcome")
+    rows = feeds.read_appended(spark, output, like).where(F.col("outcome") == POSITION_REPORT).drop("outcome")
     return quality.typed_and_timed(rows)
 
 
-def read_landed_rejects(spark: SparkSession, output: str) -> DataFrame:
+def read_landed_rejects(spark: SparkSession, output: str, like: DataFrame | None = None) -> DataFrame:
     """The quarantine table of a cleaning stream."""
-    rows = feeds.read_appended(spark, output).where(F.col("outcome") != POSITION_REPORT)
+    rows = feeds.read_appended(spark, output, like).where(F.col("outcome") != POSITION_REPORT)
     return rows.select(*quality.REJECT_COLUMNS, F.col("outcome").alias("reason"))
 
 
@@ -209,21 +210,9 @@ def displacement_rows(state: DataFrame) -> DataFrame:
     )
 
 
-# Rows may arrive this many hours after their message time and still count in their hour.
-HOURLY_WATERMARK_HOURS = 72
-
-
-def hourly_state(reports: DataFrame, cell_deg: float = 1.0, watermark_hours: float | None = None) -> DataFrame:
-    """Per UTC hour, cell and vessel: reports so far. Distinct vessels follow from it exactly.
-
-    With ``watermark_hours`` the state of an hour is dropped once the newest
-    message time seen is that many hours past it, and rows later than that
-    are ignored; without it every hour is kept and any arrival order gives
-    the same table.
-    """
+def hourly_state(reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+    """Per UTC hour, cell and vessel: number of reports. Distinct vessels follow from it exactly."""
     timed = reports.where(F.col("ts").isNotNull())
-    if watermark_hours is not None:
-        timed = timed.withWatermark("ts", f"{int(watermark_hours * 3600)} seconds")
     hours = with_cells(timed, cell_deg).groupBy(F.window("ts", "1 hour").alias("w"), "cell_lat", "cell_lon", "mmsi")
     return hours.agg(F.count(F.lit(1)).alias("fixes")).select(
         F.col("w.start").alias("hour"), "cell_lat", "cell_lon", "mmsi", "fixes"
@@ -236,6 +225,9 @@ def hourly_cells(state: DataFrame) -> DataFrame:
     )
 
 
+# The aggregate whose batches are counted one by one and added up.
+ADDED = "hourly_density"
+
 # Named running aggregates: (state of the reports, its key columns, shaping of the result).
 AGGREGATES = {
     "vessels_per_flag": (vessel_flag_state, ("mmsi",), flag_counts),
@@ -247,24 +239,20 @@ AGGREGATES = {
 
 
 def run_report_aggregate(
-    spark, name: str, source: str, flags: DataFrame, output: str, checkpoint: str,
-    watermark_hours: float | None = None, **trigger,
+    spark, name: str, source: str, flags: DataFrame, output: str, checkpoint: str, **trigger,
 ):
     """Keep one of ``AGGREGATES`` over the position reports of arriving files.
 
-    ``watermark_hours`` applies to hourly density only. The per-vessel
-    aggregates also publish their finished table after every batch; hourly
-    cells are resolved when read, since a cell-hour needs all its vessels.
+    The finished table is published after every batch.
     """
     state, keys, finish = AGGREGATES[name]
-    if name != "hourly_density":
-        trigger.setdefault("finish", finish)
+    trigger.setdefault("finish", finish)
+    if name == ADDED:
+        trigger["per_batch"] = state
 
     def build(messages: DataFrame) -> DataFrame:
         reports = stream_position_reports(messages, flags)
-        if name == "hourly_density":
-            return hourly_state(reports, watermark_hours=watermark_hours)
-        return state(reports)
+        return reports if name == ADDED else state(reports)
 
     return run_aggregate(spark, source, build, keys, output, checkpoint, **trigger)
 
@@ -280,14 +268,14 @@ def read_aggregate(spark: SparkSession, name: str, output: str) -> DataFrame | N
     logs = snapshots.published(spark, f"{output}/log")
     if results and logs and results[-1][0] >= logs[-1][0]:
         return spark.read.parquet(results[-1][1])
-    current = feeds.read_changes(spark, output, keys)
+    current = feeds.read_changes(spark, output, keys, name == ADDED)
     return None if current is None else finish(current.drop(feeds.BATCH_COLUMN))
 
 
 def compact(spark: SparkSession, name: str, output: str) -> str | None:
     """Fold a running aggregate's change log into a base snapshot."""
     _, keys, _ = AGGREGATES[name]
-    return feeds.compact_changes(spark, output, keys)
+    return feeds.compact_changes(spark, output, keys, name == ADDED)
 
 
 # Jobs of (spark, tables_dir).
@@ -305,14 +293,19 @@ def _cleaning(spark: SparkSession, tables_dir: str) -> str:
     return output
 
 
+def _labelled_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return labelled_stream(t.messages(), t.flags())
+
+
 def stream_clean_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean arriving messages continuously and append position reports to the landed table."""
-    return read_landed_positions(spark, _cleaning(spark, tables_dir))
+    return read_landed_positions(spark, _cleaning(spark, tables_dir), _labelled_columns(spark, tables_dir))
 
 
 def stream_cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine arriving messages that fail cleaning, each with its reason."""
-    return read_landed_rejects(spark, _cleaning(spark, tables_dir))
+    return read_landed_rejects(spark, _cleaning(spark, tables_dir), _labelled_columns(spark, tables_dir))
 
 
 def stream_area_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,9 +323,9 @@ def stream_watch_list_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.read_appended(spark, output)
 
 
-def _aggregate_job(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
+def _aggregate_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     source, output, checkpoint = _paths(spark, f"stream_{name}", tables_dir)
-    run_report_aggregate(spark, name, source, Tables(spark, tables_dir).flags(), output, checkpoint, **options)
+    run_report_aggregate(spark, name, source, Tables(spark, tables_dir).flags(), output, checkpoint)
     result = read_aggregate(spark, name, output)
     if result is None:
         state, _, finish = AGGREGATES[name]
@@ -362,7 +355,7 @@ def stream_vessel_displacement(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_hourly_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly grid-cell traffic kept current; late rows count in the hour of their time."""
-    return _aggregate_job(spark, tables_dir, "hourly_density", watermark_hours=HOURLY_WATERMARK_HOURS)
+    return _aggregate_job(spark, tables_dir, "hourly_density")
 
 
 STREAM_AREA_ALERTS_SQL = common.POSITION_REPORTS_CTE + """
