@@ -213,7 +213,8 @@ def test_licences(spark):
 def test_secrets(spark):
     """The keys are made up for this test."""
     rows = [(1, 'x token = "abc" API_KEY:Zx81kQ== AKIA' + "Q7" * 10), (2, "commit " + "0a1b" * 7), (3, "key q8ZrT2vLx0Wm9KdPb4NcY7sHf1Jg end"), (4, "an_ordinary_identifier_name_here")]
-    docs = spark.createDataFrame(rows + [(k, prose(k)) for k in range(10, 30)], "doc_id long, text string")
+    code = " identifier_name = read_file(ordinary_value) if is_here and max_index else get_default_name(handle) "
+    docs = spark.createDataFrame(rows + [(k, prose(k) + code) for k in range(10, 30)], "doc_id long, text string")
     found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_strings(docs)))
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found.collect()}
     assert spans[1] == [("assign", 16, 32), ("access", 33, 57)]
