@@ -10,18 +10,16 @@ combined aggregate per vessel and hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_km
-from wakeline.functions.times import utc_hour
 from wakeline.operators.fleet import KMH_PER_KNOT
+from wakeline.operators.steps import consecutive_fixes, fixes_by_minute
 
 # Implied speeds above this many knots are reported by default; no vessel in service sails this fast.
 DEFAULT_JUMP_KNOTS = 60.0
 
-FIX = ("ts", "lat", "lon")
-
 
 def position_jumps(reports: DataFrame, max_knots: float = DEFAULT_JUMP_KNOTS) -> DataFrame:
     """Pairs of consecutive distinct timed fixes whose implied speed exceeds ``max_knots``.
@@ -31,23 +29,7 @@ def position_jumps(reports: DataFrame, max_knots: float = DEFAULT_JUMP_KNOTS) ->
     mmsi, from_ts, from_lat, from_lon, to_ts, to_lat, to_lon, distance_km,
     implied_knots.
     """
-    fixes = reports.where(F.col("ts").isNotNull()).select("mmsi", *FIX).distinct()
-    fixes = fixes.withColumn("hour", utc_hour("ts"))
-
-    in_hour = Window.partitionBy("mmsi", "hour").orderBy(*FIX)
-    within = fixes.select(
-        "mmsi",
-        F.lag(F.struct(*FIX)).over(in_hour).alias("a"),
-        F.struct(*FIX).alias("b"),
-    )
-
-    hours = fixes.groupBy("mmsi", "hour").agg(
-        F.min(F.struct(*FIX)).alias("first"), F.max(F.struct(*FIX)).alias("last")
-    )
-    over_hours = Window.partitionBy("mmsi").orderBy("hour")
-    across = hours.select("mmsi", F.lag("last").over(over_hours).alias("a"), F.col("first").alias("b"))
-
-    pairs = within.unionByName(across).where(F.col("a").isNotNull() & (F.col("b.ts") > F.col("a.ts")))
+    pairs = consecutive_fixes(fixes_by_minute(reports).distinct()).where(F.col("b.ts") > F.col("a.ts"))
     seconds = (F.unix_micros("b.ts") - F.unix_micros("a.ts")) / F.lit(1_000_000.0)
     distance = haversine_km("a.lat", "a.lon", "b.lat", "b.lon")
     knots = F.try_divide(distance / F.lit(KMH_PER_KNOT), seconds / F.lit(3600.0))

@@ -94,3 +94,19 @@ def reception_delay(messages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
             F.col("q")[0].alias("median_delay_s"), F.col("q")[1].alias("p90_delay_s"),
         )
     )
+
+
+def unique_messages(messages: DataFrame) -> DataFrame:
+    """One row per message sent, however many stations received it or deliveries repeated it.
+
+    Receptions of one message agree in every column but ``station`` and
+    ``received_at``. Adds ``receptions``, ``stations``, ``first_received_at``
+    and ``last_received_at``.
+    """
+    shared = [c for c in messages.columns if c not in ("station", "received_at")]
+    return messages.groupBy(*shared).agg(
+        F.count("*").alias("receptions"),
+        F.count_distinct("station").alias("stations"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+    )

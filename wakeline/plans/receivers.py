@@ -31,6 +31,17 @@ def vessel_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.vessel_names(common.tables(spark, tables_dir).messages())
 
 
+def unique_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per message sent, with how often and by how many stations it was received."""
+    return receivers.unique_messages(common.tables(spark, tables_dir).messages())
+
+
+UNIQUE_MESSAGES_SQL = """
+SELECT * EXCLUDE (station, received_at), count(*) AS receptions, count(DISTINCT station) AS stations,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM ais_messages GROUP BY ALL
+"""
+
 STATION_COVERAGE_SQL = """
 WITH heard AS (
     SELECT payload, count(DISTINCT station) AS stations FROM ais_messages GROUP BY payload
