@@ -85,4 +85,4 @@ def test_vessel_searches_push_the_id_to_the_scan(spark):
     one = plan_of(search.search_vessel(spark, oracle.data_dir("sf0.01"), 259990417))
     assert "EqualTo(mmsi,259990417)" in one or "In(mmsi, [259990417])" in one
     many = plan_of(search.search_vessels(spark, oracle.data_dir("sf0.01"), [259990417, 233000016, None]))
-    assert "In(mmsi, [233000016,259990417])" in many
+    assert "GreaterThanOrEqual(mmsi,233000016)" in many and "LessThanOrEqual(mmsi,259990417)" in many

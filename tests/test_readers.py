@@ -39,7 +39,7 @@ def test_json_lookup_binds_by_name_and_tolerates_bad_values(spark, scratch):
 def test_long_id_lists_use_a_join_and_give_the_same_rows(spark):
     reports = common.position_reports(spark, oracle.data_dir("sf0.001"))
     wanted = [r.mmsi for r in reports.select("mmsi").distinct().limit(3).collect()]
-    padding = list(range(900_000_000, 900_000_000 + search.INLINE_ID_LIMIT))
+    padding = list(range(900_000_000, 900_000_000 + 10_000))
     short = search.search_vessels(reports, wanted)
     long = search.search_vessels(reports, wanted + padding + wanted)
     plan = long._jdf.queryExecution().optimizedPlan().toString()

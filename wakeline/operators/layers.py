@@ -6,7 +6,7 @@ written layer or the per-cell counts instead of receiving every fix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import grid_cell
@@ -101,14 +101,14 @@ def approx_daily_vessels(reports: DataFrame, rsd: float = APPROX_DISTINCT_RSD) -
 def daily_vessels_per_flag(reports: DataFrame) -> DataFrame:
     """Distinct vessels per UTC day and flag, each vessel under its smallest country.
 
-    Vessel-days are de-duplicated before they meet the per-vessel flags, so
-    the join carries at most one row per vessel and day.
+    The reports are read once and reduced to one row per vessel and day, from
+    which each vessel's country follows.
     """
-    vessel_days = (
-        reports.where(F.col("ts").isNotNull()).select("mmsi", utc_day("ts").alias("day")).distinct()
-    )
+    vessel_days = reports.groupBy("mmsi", utc_day("ts").alias("day")).agg(F.min("country").alias("country"))
+    country = F.min("country").over(Window.partitionBy("mmsi"))
     return (
-        vessel_days.join(vessel_flags(reports), "mmsi")
+        vessel_days.withColumn("country", country)
+        .where(F.col("day").isNotNull() & F.col("mmsi").isNotNull())
         .groupBy("day", "country")
         .agg(F.count(F.lit(1)).alias("vessel_count"))
     )

@@ -8,14 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_km, latitude_margin_deg
 
-# Above this many ids a list is matched by a semi-join instead of an IN predicate.
-INLINE_ID_LIMIT = 10_000
-
 
 def keep_matching(rows: DataFrame, keys: DataFrame, column: str = "mmsi", anti: bool = False) -> DataFrame:
     """Rows whose ``column`` value appears (or, with ``anti``, does not) in ``keys``.
@@ -40,20 +38,18 @@ def id_frame(ids: DataFrame, column: str = "mmsi") -> DataFrame:
 def search_vessels(reports: DataFrame, mmsis: Iterable[int] | DataFrame, column: str = "mmsi") -> DataFrame:
     """Rows whose id is in a list; repeated ids never repeat rows, NULL never matches.
 
-    A Python list up to ``INLINE_ID_LIMIT`` ids becomes one set predicate;
-    a longer list, or ids given as a DataFrame, becomes a left semi-join so
-    lists of millions of ids work. An empty list gives no rows.
+    The ids, a Python list or a column of a DataFrame, are matched by a left
+    semi-join, so lists of millions of ids work. An empty list gives no rows.
     """
-    if isinstance(mmsis, DataFrame):
-        return keep_matching(reports, id_frame(mmsis, column))
+    if not isinstance(mmsis, DataFrame):
+        mmsis, column = listed_ids(reports.sparkSession, mmsis), "mmsi"
+    return keep_matching(reports, id_frame(mmsis, column))
+
+
+def listed_ids(spark: SparkSession, mmsis: Iterable[int | None]) -> DataFrame:
+    """A Python list of ids as a local table, whose size Spark knows."""
     ids = sorted({int(m) for m in mmsis if m is not None})
-    if not ids:
-        return reports.where(F.lit(False))
-    if len(ids) <= INLINE_ID_LIMIT:
-        return reports.where(F.col("mmsi").isin(ids))
-    spark = reports.sparkSession
-    frame = spark.createDataFrame([(i,) for i in ids], "mmsi bigint")
-    return keep_matching(reports, frame)
+    return spark.createDataFrame(pa.table({"mmsi": pa.array(ids, pa.int64())}))
 
 
 def in_box(lat_min, lat_max, lon_min, lon_max, wrap: bool = False):
