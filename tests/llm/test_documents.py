@@ -244,6 +244,16 @@ def test_quality_on_held_out_documents(spark):
     assert sum(r.kept == bool(r.doc_id % 3) for r in rated) > 0.98 * len(rated)
 
 
+def test_quality_knows_inflected_insults(spark):
+    """Rude documents return to forms of one made-up insult; each form is too rare to be learned for itself."""
+    draw = random.Random(4)
+    rude = lambda k: " ".join(f"{w} grunz{draw.choice(WORDS)}{draw.choice(WORDS)}" if n % 15 == 0 else w for n, w in enumerate(prose(k, 60).split()))
+    docs = spark.createDataFrame([(k, prose(k, 60) if k % 4 else rude(k)) for k in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, bool(k % 4)) for k in range(300)], "doc_id long, good boolean")
+    rated = quality.rate(docs, quality.train(docs, labels), F.lit("h"), F.lit("p")).where("doc_id >= 300").collect()
+    assert sum(r.kept == bool(r.doc_id % 4) for r in rated) > 0.98 * len(rated)
+
+
 def test_sparse_sites_lean_on_the_whole(spark):
     """Two unclear documents: the one from a poor site is rated lower."""
     rows = [(k, prose(k, 60) if k >= 200 or k % 10 == 0 else prose(k, 60).upper(), "bad" if k < 200 else "good") for k in range(400)]

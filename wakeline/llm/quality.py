@@ -26,6 +26,9 @@ SAMPLE_ROWS = 20_000
 MOST_FEATURES = 500
 LEAST_RATIO = 25.0
 REJECT_BELOW = 0.5
+# Words of one stem, such as forms of an insult, share their first bytes; what counts is that a text returns to them.
+STEM_BYTES = 5
+STEM_USES = (2, 3, 4)
 _BLANK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8) + 32 * ((np.arange(256) >= 65) & (np.arange(256) <= 90)).astype(np.uint8)
 
@@ -42,24 +45,33 @@ _SHAPE = _shape_of_bytes()
 _SHAPE_IS_WORD = np.isin(_SHAPE, [ord(c) for c in "aA0"])
 
 
+def _distinct(row: np.ndarray, name: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's distinct names, and how often it has them."""
+    order = np.lexsort((name, row))
+    row, name = row[order], name[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (name[1:] != name[:-1]) | (row[1:] != row[:-1])
+    return row[new], name[new], np.diff(np.append(np.flatnonzero(new), len(row)))
+
+
 def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature buckets present in each text, as pairs of row and bucket.
 
-    They are its words in lower case, the shapes that its words end in, how far
-    it repeats its words, and which shapes prevail.
+    They are its words in lower case, the stems it uses several times, the
+    shapes that its words end in, how far it repeats its words, and which shapes
+    prevail.
     """
     data, bounds = ragged.text_bytes(column)
     starts, ends, first = ragged.words(data, bounds, _SHAPE_IS_WORD)
     row = np.repeat(np.arange(len(column)), np.diff(first))
-    word = ragged.span_hashes(ragged.prefix_hashes(_LOWER[data]), starts, ends)
+    lower = ragged.prefix_hashes(_LOWER[data])
+    word_row, word, _ = _distinct(row, ragged.span_hashes(lower, starts, ends))
+    stem_row, stem, uses = _distinct(row, ragged.span_hashes(lower, starts, np.minimum(ends, starts + STEM_BYTES)))
     starts, ends, first_string = ragged.words(data, bounds, ~_BLANK)
     string_row = np.repeat(np.arange(len(column)), np.diff(first_string))
     shape = ragged.span_hashes(ragged.prefix_hashes(_SHAPE[data]), np.maximum(starts, ends - 3), ends)
-    order = np.lexsort((word, row))
-    new = np.ones(len(order), bool)
-    new[1:] = (word[order][1:] != word[order][:-1]) | (row[order][1:] != row[order][:-1])
     n_words = np.diff(first)
-    distinct = np.bincount(row[order][new], minlength=len(column))
+    distinct = np.bincount(word_row, minlength=len(column))
     size = np.log2(n_words + 1).astype(np.int64)
     variety = (10 * distinct / np.maximum(n_words, 1)).astype(np.int64)
     capital = ragged.sums((_SHAPE[data] == ord("A")).astype(np.int64), bounds)
@@ -67,8 +79,9 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     length = np.maximum(np.diff(bounds), 1)
     whole = [1000 + 16 * np.minimum(size, 12) + variety, 2000 + 10 * capital // length, 3000 + 20 * mark // length]
     every = np.arange(len(column))
-    names = np.concatenate([word[order][new], shape + np.uint64(1), *(ragged.mix(w.astype(np.uint64)) for w in whole)])
-    rows = np.concatenate([row[order][new], string_row, *(every for _ in whole)])
+    names = [word, shape + np.uint64(1), *(ragged.mix(w.astype(np.uint64)) for w in whole)]
+    names = np.concatenate([*names, *(ragged.mix(stem[uses >= n] + np.uint64(n)) for n in STEM_USES)])
+    rows = np.concatenate([word_row, string_row, *(every for _ in whole), *(stem_row[uses >= n] for n in STEM_USES)])
     pairs = np.unique(rows * BUCKETS + (names % np.uint64(BUCKETS)).astype(np.int64))
     return pairs // BUCKETS, pairs % BUCKETS
 
@@ -137,7 +150,7 @@ def _telling(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return np.sort(best[ratio[best] > LEAST_RATIO])
 
 
-def _regress(x: np.ndarray, good: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+def _regress(x: np.ndarray, good: np.ndarray, penalty: float = 0.3) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; the last one, the offset, goes unpenalised."""
     fit, ridge = np.zeros(x.shape[1]), np.append(np.full(x.shape[1] - 1, penalty), 1e-3)
     for _ in range(25):
