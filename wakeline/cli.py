@@ -6,7 +6,8 @@
 ``--param`` values are read as JSON when they parse (numbers, lists, quoted
 text) and as plain text otherwise, e.g. ``--param mmsi=259990417``,
 ``--param mmsis=[259990417,233000016]``, ``--param text=norv``. The printed
-line is the published snapshot's path.
+line is the published snapshot's path. Tables in another format than Parquet
+are named by ``--format``, with reader options such as ``--option sep=;``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 
 from wakeline.plans.registry import jobs
 from wakeline.sources import snapshots
+from wakeline.sources.readers import Source
 
 
 def _value(text: str):
@@ -34,15 +36,20 @@ def main(argv: list[str] | None = None) -> str:
     parser.add_argument("tables_dir", help="folder with ais_messages, mid_flags, watch_lists, search_areas")
     parser.add_argument("output", help="table folder; each run publishes a new snapshot there")
     parser.add_argument("--param", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--format", default="parquet", help="format of the tables, and the ending of their names")
+    parser.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option for reading them")
     args = parser.parse_args(argv)
-    params = {}
-    for item in args.param:
-        key, sep, value = item.partition("=")
-        if not sep:
-            parser.error(f"--param needs KEY=VALUE, got {item!r}")
-        params[key] = _value(value)
+
+    def pairs(items: list[str], name: str) -> dict[str, str]:
+        for item in items:
+            if "=" not in item:
+                parser.error(f"{name} needs KEY=VALUE, got {item!r}")
+        return dict(item.split("=", 1) for item in items)
+
+    params = {key: _value(value) for key, value in pairs(args.param, "--param").items()}
+    source = Source(args.tables_dir, args.format, pairs(args.option, "--option"))
     spark = SparkSession.builder.appName(f"wakeline {args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables_dir, **params)
+    result = registry[args.job](spark, source, **params)
     path = snapshots.write_table(result, args.output)
     print(path)
     return path

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.geo import haversine_km
+from wakeline.functions.geo import haversine, haversine_km
 from wakeline.operators.ranking import top_k
 from wakeline.sources.workspace import work_root
 
@@ -23,16 +23,16 @@ FIX_ORDER = ("ts", "lat", "lon", "speed", "course")
 BROADCAST_VESSELS = 1_000_000
 
 
-def _distance(first_lat="first_lat", first_lon="first_lon", last_lat="last_lat", last_lon="last_lon"):
-    return F.round(haversine_km(first_lat, first_lon, last_lat, last_lon), 2)
+def _distance(unit: str, first_lat="first_lat", first_lon="first_lon", last_lat="last_lat", last_lon="last_lon"):
+    return F.round(haversine(first_lat, first_lon, last_lat, last_lon, unit=unit), 2)
 
 
-def vessel_displacement_single(reports: DataFrame) -> DataFrame:
+def vessel_displacement_single(reports: DataFrame, unit: str = "km") -> DataFrame:
     """One row per vessel with a timed fix: distance from its first to its last fix.
 
     First and last are the smallest and largest ``(ts, lat, lon)``; rows with
     NULL ``ts`` are ignored. ``country`` is the vessel's smallest non-NULL
-    country. The distance is rounded to 2 decimals.
+    country. The distance, ``distance_<unit>``, is rounded to 2 decimals.
     """
     ends = (
         reports.where(F.col("ts").isNotNull())
@@ -52,7 +52,7 @@ def vessel_displacement_single(reports: DataFrame) -> DataFrame:
         F.col("last.ts").alias("last_ts"),
         F.col("last.lat").alias("last_lat"),
         F.col("last.lon").alias("last_lon"),
-        _distance("first.lat", "first.lon", "last.lat", "last.lon").alias("distance_km"),
+        _distance(unit, "first.lat", "first.lon", "last.lat", "last.lon").alias(f"distance_{unit}"),
     )
 
 
@@ -97,7 +97,7 @@ def last_fixes(reports: DataFrame) -> DataFrame:
     return track_end_fixes(reports).where("is_last").drop("is_first", "is_last")
 
 
-def vessel_displacement(reports: DataFrame, ties: str = "all") -> DataFrame:
+def vessel_displacement(reports: DataFrame, ties: str = "all", unit: str = "km") -> DataFrame:
     """First-to-last distance with every tied end fix kept.
 
     With ``ties="one"`` this is ``vessel_displacement_single``: one row per
@@ -107,7 +107,8 @@ def vessel_displacement(reports: DataFrame, ties: str = "all") -> DataFrame:
     any NULL ``ts`` has none and is absent. Its last fixes are its rows at its
     largest non-NULL ``ts``. Each pair of a first and a last fix gives a row,
     so k tied first and m tied last fixes give k x m rows. ``country`` is the
-    first fix's. Largest distance first.
+    first fix's. Largest distance first. ``unit`` is that of the distance and
+    ends its column's name.
 
     The end times come from a map-side-combined aggregate; one join back to
     the reports keeps only the rows at those times, which are checkpointed
@@ -116,7 +117,7 @@ def vessel_displacement(reports: DataFrame, ties: str = "all") -> DataFrame:
     so no vessel's rows are ever gathered into one list.
     """
     if ties == "one":
-        return vessel_displacement_single(reports).orderBy(F.desc("distance_km"), "mmsi")
+        return vessel_displacement_single(reports, unit).orderBy(F.desc(f"distance_{unit}"), "mmsi")
     if ties != "all":
         raise ValueError("ties must be 'all' or 'one'")
     ends = track_end_fixes(reports.select("mmsi", "ts", "lat", "lon", "country")).checkpoint(eager=True)
@@ -135,8 +136,8 @@ def vessel_displacement(reports: DataFrame, ties: str = "all") -> DataFrame:
     )
     return (
         first.join(last, "mmsi")
-        .withColumn("distance_km", _distance())
-        .orderBy(F.desc("distance_km"), "mmsi")
+        .withColumn(f"distance_{unit}", _distance(unit))
+        .orderBy(F.desc(f"distance_{unit}"), "mmsi")
     )
 
 

@@ -15,14 +15,14 @@ from wakeline.operators.enrich import with_flags, with_mid
 from wakeline.operators.positions import position_reports as select_position_reports
 from wakeline.operators.quality import clean_messages
 from wakeline.sources import snapshots
-from wakeline.sources.readers import Tables
+from wakeline.sources.readers import Source, Tables
 from wakeline.sources.workspace import job_dir
 
 # Session setting that makes jobs read the landed position-report table.
 LANDED_SETTING = "wakeline.positionReports.landed"
 
 
-def tables(spark: SparkSession, tables_dir: str) -> Tables:
+def tables(spark: SparkSession, tables_dir: str | Source) -> Tables:
     return Tables(spark, tables_dir)
 
 

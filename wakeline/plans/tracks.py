@@ -17,14 +17,14 @@ DEFAULT_LIST = "tanker_watch"
 DEFAULT_POINT = (59.0, 10.4)
 
 
-def vessel_displacement(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vessel_displacement(spark: SparkSession, tables_dir: str, unit: str = "km") -> DataFrame:
     """First-to-last distance per vessel with every tied end fix kept (k x m rows)."""
-    return tracks.vessel_displacement(common.position_reports(spark, tables_dir))
+    return tracks.vessel_displacement(common.position_reports(spark, tables_dir), unit=unit)
 
 
-def vessel_displacement_single(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vessel_displacement_single(spark: SparkSession, tables_dir: str, unit: str = "km") -> DataFrame:
     """One row per vessel: first-to-last distance with deterministic ties."""
-    return tracks.vessel_displacement_single(common.position_reports(spark, tables_dir))
+    return tracks.vessel_displacement_single(common.position_reports(spark, tables_dir), unit)
 
 
 def top_displacement(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

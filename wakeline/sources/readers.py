@@ -9,7 +9,8 @@ of failing the job on an ANSI-mode session.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,37 @@ from wakeline.sources import schemas
 TEXT_FORMATS = ("csv", "json", "text")
 
 
+@dataclass(frozen=True)
+class Source:
+    """A table, or a folder of tables, in any format that Spark reads.
+
+    Every job takes one in place of a folder's path, which stands for Parquet:
+    ``Source("/data/ais", "csv", {"sep": ";"})``.
+    """
+
+    path: str
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def __str__(self) -> str:
+        return self.path if self.fmt == "parquet" else f"{self.path} ({self.fmt})"
+
+    @staticmethod
+    def of(source: str | Source) -> Source:
+        return source if isinstance(source, Source) else Source(source)
+
+    def table(self, name: str) -> Source:
+        """The table of this folder that is named ``name.<format>``."""
+        return Source(f"{self.path.rstrip('/')}/{name}.{self.fmt}", self.fmt, self.options)
+
+    def reader_options(self) -> dict[str, str]:
+        """The given options, with those that keep text from being guessed at or bound by position."""
+        if self.fmt not in TEXT_FORMATS:
+            return dict(self.options)
+        # Files of one folder with another column order are an error, never swapped values.
+        return {"header": "true", **self.options, "inferSchema": "false", "enforceSchema": "false"}
+
+
 def _convert(column: Column, source: DataType, target: DataType) -> Column:
     """Convert one column to its declared type without ever failing."""
     if source == target:
@@ -82,18 +114,11 @@ def read_table(
     keep_extra: bool = True,
 ) -> DataFrame:
     """Read one source with any Spark format and bind it to ``schema`` by name."""
-    reader = spark.read.format(fmt)
-    opts = dict(options or {})
-    if fmt in TEXT_FORMATS:
-        opts.setdefault("header", "true")
-        opts["inferSchema"] = "false"
-        # Files of one folder with another column order are an error, never swapped values.
-        opts["enforceSchema"] = "false"
+    reader = spark.read.format(fmt).options(**Source(path, fmt, options or {}).reader_options())
     if fmt == "json":
         # JSON binds by name; declared names spare the pass that would infer them.
         reader = reader.schema(StructType([StructField(f.name, StringType()) for f in schema.fields]))
-    df = reader.options(**opts).load(path)
-    return bind_by_name(df, schema, required=required, keep_extra=keep_extra)
+    return bind_by_name(reader.load(path), schema, required=required, keep_extra=keep_extra)
 
 
 def read_messages(
@@ -173,26 +198,26 @@ def read_joined_sources(
 class Tables:
     """The four input tables of one folder, each read lazily by name.
 
-    ``root`` holds ``ais_messages.parquet``, ``mid_flags.parquet``,
-    ``watch_lists.parquet`` and ``search_areas.parquet``.
+    ``root`` holds ``ais_messages``, ``mid_flags``, ``watch_lists`` and
+    ``search_areas``, each with its format as the ending of its name.
     """
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str | Source):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.fmt = fmt
+        self.root = Source.of(root)
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}.{self.fmt}"
+    def _read(self, read: Callable[..., DataFrame], name: str) -> DataFrame:
+        table = self.root.table(name)
+        return read(self.spark, table.path, table.fmt, table.options)
 
     def messages(self) -> DataFrame:
-        return read_messages(self.spark, self.path(schemas.MESSAGES_TABLE), self.fmt)
+        return self._read(read_messages, schemas.MESSAGES_TABLE)
 
     def flags(self) -> DataFrame:
-        return read_flags(self.spark, self.path(schemas.FLAGS_TABLE), self.fmt)
+        return self._read(read_flags, schemas.FLAGS_TABLE)
 
     def watch_lists(self) -> DataFrame:
-        return read_watch_lists(self.spark, self.path(schemas.WATCH_LISTS_TABLE), self.fmt)
+        return self._read(read_watch_lists, schemas.WATCH_LISTS_TABLE)
 
     def search_areas(self) -> DataFrame:
-        return read_search_areas(self.spark, self.path(schemas.SEARCH_AREAS_TABLE), self.fmt)
+        return self._read(read_search_areas, schemas.SEARCH_AREAS_TABLE)

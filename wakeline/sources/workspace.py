@@ -36,7 +36,7 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, source: str) -> str:
+def job_dir(spark: SparkSession, job: str, source: object) -> str:
     """A stable folder for one job over one input, so a rerun replaces its own output.
 
     The key includes the package version, so a stream checkpoint written by a
@@ -44,6 +44,6 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """
     from wakeline import __version__
 
-    key = f"{__version__}|{source.rstrip('/')}"
+    key = f"{__version__}|{str(source).rstrip('/')}"
     digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/wakeline/{job}-{digest}"

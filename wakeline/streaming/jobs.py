@@ -37,7 +37,7 @@ from wakeline.operators.positions import position_reports
 from wakeline.plans import common
 from wakeline.plans.search import DEFAULT_BOX, DEFAULT_FLAG_TEXT
 from wakeline.sources import schemas, snapshots
-from wakeline.sources.readers import Tables
+from wakeline.sources.readers import Source, Tables
 from wakeline.sources.workspace import job_dir
 from wakeline.streaming import feeds
 
@@ -53,7 +53,7 @@ def stream_position_reports(messages: DataFrame, flags: DataFrame) -> DataFrame:
 
 def run_append(
     spark: SparkSession,
-    source: str,
+    source: str | Source,
     transform: Transform,
     output: str,
     checkpoint: str,
@@ -71,7 +71,7 @@ def run_append(
 
 def run_aggregate(
     spark: SparkSession,
-    source: str,
+    source: str | Source,
     state: Transform,
     keys,
     output: str,
@@ -281,9 +281,9 @@ def compact(spark: SparkSession, name: str, output: str) -> str | None:
 # Jobs of (spark, tables_dir).
 
 
-def _paths(spark: SparkSession, job: str, tables_dir: str) -> tuple[str, str, str]:
+def _paths(spark: SparkSession, job: str, tables_dir: str | Source) -> tuple[Source, str, str]:
     base = job_dir(spark, job, tables_dir)
-    source = Tables(spark, tables_dir).path(schemas.MESSAGES_TABLE)
+    source = Source.of(tables_dir).table(schemas.MESSAGES_TABLE)
     return source, f"{base}/output", f"{base}/checkpoint"
 
 
