@@ -3,8 +3,8 @@
 Documents with the same set form one class, so exact copies cost nothing more.
 MinHash bands put classes that may be similar into common buckets, and classes
 that buckets connect into one family. A link between two classes of different
-families would have to miss every band, which at the threshold happens about
-once in a million. Within a family, links are verified in sequence: signatures
+families would have to miss every band, which at a similarity of 0.85 happens
+about once in a million times, at 0.8 once in 14,000. Within a family, links are verified in sequence: signatures
 are compared batch by batch, a pair is dropped once the posterior probability
 that it is similar enough falls below ``MISS``, and what is left is decided on
 the full sets. Families are worked on in blocks of bounded size.
