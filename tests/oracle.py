@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLE_NAMES = ("ais_messages", "mid_flags", "watch_lists", "search_areas")
+TABLE_NAMES = ("ais_messages", "mid_flags", "watch_lists", "search_areas", "ports")
 
 
 def data_dir(scale: str) -> str:

@@ -173,6 +173,18 @@ def read_search_areas(
     )
 
 
+def read_ports(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Read the ports and the search areas they lie in."""
+    return read_table(
+        spark, path, schemas.PORT_SCHEMA, fmt, options, required=("port_name", "area_id"), keep_extra=False
+    )
+
+
 def read_joined_sources(
     spark: SparkSession,
     messages_path: str,
@@ -196,10 +208,10 @@ def read_joined_sources(
 
 
 class Tables:
-    """The four input tables of one folder, each read lazily by name.
+    """The input tables of one folder, each read lazily by name.
 
-    ``root`` holds ``ais_messages``, ``mid_flags``, ``watch_lists`` and
-    ``search_areas``, each with its format as the ending of its name.
+    ``root`` holds ``ais_messages``, ``mid_flags``, ``watch_lists``,
+    ``search_areas`` and ``ports``, each with its format as the ending of its name.
     """
 
     def __init__(self, spark: SparkSession, root: str | Source):
@@ -221,3 +233,6 @@ class Tables:
 
     def search_areas(self) -> DataFrame:
         return self._read(read_search_areas, schemas.SEARCH_AREAS_TABLE)
+
+    def ports(self) -> DataFrame:
+        return self._read(read_ports, schemas.PORTS_TABLE)

@@ -70,8 +70,18 @@ SEARCH_AREA_SCHEMA = StructType(
     ]
 )
 
+# Ports as crews declare them, and the search area each lies in.
+PORT_SCHEMA = StructType(
+    [
+        StructField("port_id", LongType()),
+        StructField("port_name", StringType()),
+        StructField("area_id", LongType()),
+    ]
+)
+
 # Table names inside a tables folder: ``<folder>/<name>.parquet``.
 MESSAGES_TABLE = "ais_messages"
 FLAGS_TABLE = "mid_flags"
 WATCH_LISTS_TABLE = "watch_lists"
 SEARCH_AREAS_TABLE = "search_areas"
+PORTS_TABLE = "ports"
