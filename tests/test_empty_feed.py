@@ -49,8 +49,8 @@ def test_csv_files_with_another_column_order_never_swap_values(spark, scratch):
     for k, names in enumerate((list(columns), list(reversed(columns)))):
         with open(os.path.join(scratch, f"{k}.csv"), "w") as file:
             file.write(",".join(names) + "\n" + ",".join(columns[n] for n in names) + "\n")
-    with pytest.raises(Exception, match="(?i)header|schema"):
-        readers.read_messages(spark, scratch, "csv").select("lat", "lon").collect()
+    both = readers.read_messages(spark, scratch, "csv")
+    assert [tuple(r) for r in both.select("lat", "lon").collect()] == [(50.0, 9.0)] * 2
     one = readers.read_messages(spark, os.path.join(scratch, "1.csv"), "csv")
     assert [tuple(r) for r in one.select("lat", "lon").collect()] == [(50.0, 9.0)]
 

@@ -10,6 +10,7 @@ import oracle
 from wakeline.functions.geo import haversine
 from wakeline.operators import search
 from wakeline.plans import common
+from wakeline.sources.csv_files import READ_EXACT_TEXT, WRITE_EXACT_TEXT
 from wakeline.sources.readers import read_messages, read_table
 from wakeline.sources.schemas import FLAG_SCHEMA
 
@@ -70,3 +71,16 @@ def test_reordered_parquet_columns_load_the_same_rows(spark, scratch):
         return sorted((tuple("nan" if v != v else v for v in r) for r in df.collect()), key=repr)
 
     assert rows(a) == rows(b)
+
+
+def test_csv_text_and_numbers_come_back_exactly(spark, scratch):
+    # Made-up values that are hard to keep in CSV files.
+    texts = ["", None, " a ", 'say "no"', "a,b", "back\\slash\\", "two\nlines", "\r\nx", '"', "é"]
+    rows = [(2**62 + i, text, 1.0 / 3, 0.1 + i) for i, text in enumerate(texts)]
+    written = spark.createDataFrame(rows, "port_id long, port_name string, lat double, lon double")
+    for columns in (written.columns, written.columns[::-1]):
+        file = written.select(*columns).coalesce(1).write.mode("append").options(header=True, **WRITE_EXACT_TEXT)
+        file.csv(f"{scratch}/t")
+    schema = written.schema
+    read = read_table(spark, f"{scratch}/t", schema, "csv", READ_EXACT_TEXT)
+    assert sorted(map(tuple, read.collect()), key=repr) == sorted(rows * 2, key=repr)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql.types import (
 )
 
 from wakeline.sources import schemas
+from wakeline.sources.csv_files import read_by_header
 
 TEXT_FORMATS = ("csv", "json", "text")
 
@@ -55,7 +57,7 @@ class Source:
         """The given options, with those that keep text from being guessed at or bound by position."""
         if self.fmt not in TEXT_FORMATS:
             return dict(self.options)
-        # Files of one folder with another column order are an error, never swapped values.
+        # A file whose header differs from what was read as such is an error, never swapped values.
         return {"header": "true", **self.options, "inferSchema": "false", "enforceSchema": "false"}
 
 
@@ -65,9 +67,8 @@ def _convert(column: Column, source: DataType, target: DataType) -> Column:
         return column
     if isinstance(source, StringType) and isinstance(target, (IntegerType, LongType)):
         # Text such as "257000001.0" is a valid integer for a decoder; a plain
-        # try_cast would drop it. Going through double keeps every value below
-        # 2**53 exact, which covers all identifiers and codes here.
-        return column.try_cast("double").try_cast(target)
+        # try_cast would drop it.
+        return F.coalesce(column.try_cast(target), column.try_cast("double").try_cast(target))
     return column.try_cast(target)
 
 
@@ -114,7 +115,11 @@ def read_table(
     keep_extra: bool = True,
 ) -> DataFrame:
     """Read one source with any Spark format and bind it to ``schema`` by name."""
-    reader = spark.read.format(fmt).options(**Source(path, fmt, options or {}).reader_options())
+    options = Source(path, fmt, options or {}).reader_options()
+    if fmt == "csv":
+        bound = (bind_by_name(part, schema, required, keep_extra) for part in read_by_header(spark, path, options))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), bound)
+    reader = spark.read.format(fmt).options(**options)
     if fmt == "json":
         # JSON binds by name; declared names spare the pass that would infer them.
         reader = reader.schema(StructType([StructField(f.name, StringType()) for f in schema.fields]))
