@@ -33,19 +33,21 @@ def station_kind(station: Column | str = "station") -> Column:
 def station_coverage(messages: DataFrame) -> DataFrame:
     """Per station and UTC day of receipt: messages, transmitters, and messages no other station heard.
 
-    The number of stations that heard each payload is counted once per
-    payload, from distinct (payload, station) pairs, and joined back on the
-    payload; no station's messages are gathered in one place.
+    A message is its payload and its time, as ships repeat static messages
+    unchanged. The stations that heard each one are counted from distinct
+    (message, station) pairs and joined back; no station's messages are
+    gathered in one place.
     """
+    message = [F.coalesce(c, F.lit("")).alias(c) for c in ("payload", "Timestamp")]
     heard = (
-        messages.select("payload", "station")
+        messages.select(*message, "station")
         .distinct()
-        .groupBy("payload")
+        .groupBy("payload", "Timestamp")
         .agg(F.count(F.lit(1)).alias("stations"))
     )
     return (
-        messages.select("payload", "station", "mmsi", utc_day("received_at").alias("day"))
-        .join(heard, "payload")
+        messages.select(*message, "station", "mmsi", utc_day("received_at").alias("day"))
+        .join(heard, ["payload", "Timestamp"])
         .groupBy("station", "day")
         .agg(
             F.count(F.lit(1)).alias("messages"),

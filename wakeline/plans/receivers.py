@@ -44,11 +44,12 @@ FROM ais_messages GROUP BY ALL
 
 STATION_COVERAGE_SQL = """
 WITH heard AS (
-    SELECT payload, count(DISTINCT station) AS stations FROM ais_messages GROUP BY payload
+    SELECT payload, Timestamp, count(DISTINCT station) AS stations FROM ais_messages GROUP BY payload, Timestamp
 )
 SELECT m.station, CAST(m.received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages,
        count(DISTINCT m.mmsi) AS transmitters, count(*) FILTER (WHERE h.stations = 1) AS exclusive_messages
-FROM ais_messages m JOIN heard h ON m.payload = h.payload
+FROM ais_messages m JOIN heard h
+     ON m.payload IS NOT DISTINCT FROM h.payload AND m.Timestamp IS NOT DISTINCT FROM h.Timestamp
 GROUP BY 1, 2
 """
 
