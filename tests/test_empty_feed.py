@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from wakeline.operators.areas import match_areas
-from wakeline.plans import preparation, tracks
+from wakeline.plans import preparation, runs, tracks, voyages
 from wakeline.sources import readers
 from wakeline.streaming import jobs
 
@@ -16,7 +16,7 @@ from wakeline.streaming import jobs
 @pytest.fixture
 def empty_tables(spark, scratch):
     source = oracle.data_dir("sf0.001")
-    for name in ("mid_flags", "watch_lists", "search_areas"):
+    for name in ("mid_flags", "watch_lists", "search_areas", "ports"):
         shutil.copy(os.path.join(source, f"{name}.parquet"), scratch)
     messages = spark.read.parquet(os.path.join(source, "ais_messages.parquet"))
     messages.limit(0).write.parquet(os.path.join(scratch, "ais_messages.parquet"))
@@ -28,6 +28,8 @@ def empty_tables(spark, scratch):
     [
         preparation.cleaning_rejects, preparation.prepare_position_reports, tracks.vessel_displacement,
         jobs.stream_clean_positions, jobs.stream_cleaning_rejects, jobs.stream_hourly_density, jobs.stream_avg_speed,
+        voyages.route_legs, voyages.name_position_reports, voyages.destination_consistency, voyages.anchorages,
+        voyages.close_encounters,
     ],
 )
 def test_a_feed_without_messages_gives_an_empty_result(spark, empty_tables, job):
@@ -36,6 +38,11 @@ def test_a_feed_without_messages_gives_an_empty_result(spark, empty_tables, job)
     assert result.columns == job(spark, oracle.data_dir("sf0.001")).columns
 
 
+def test_a_run_over_no_messages_still_lists_every_output(spark, empty_tables):
+    found = runs.full_run(spark, empty_tables).collect()
+    assert len(found) == 6 and {(r.row_count, r.vessels) for r in found} == {(0, 0)}
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 500_000])
 def test_a_crossing_box_with_both_edges_in_one_cell_counts_a_fix_once(spark, broadcast_rows):
     box = spark.createDataFrame([(1, 50.0, 60.0, 10.5, 10.2)], "area_id long, lat_min double, lat_max double, lon_min double, lon_max double")
