@@ -189,6 +189,15 @@ def test_repeats_equal_brute_force(docs, monkeypatch, frequent):
     assert collected(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == removed_by_force(rows)
 
 
+def test_repeats_frequent_only_over_all_slices(spark, monkeypatch):
+    """A passage that each slice of the documents has three times, and all of them together twelve times."""
+    monkeypatch.setattr(repeats, "FREQUENT", 5)
+    rows = [(k, f"{prose(k, 30)} {prose(50, 40)} {prose(100 + k, 30)}") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(4, "doc_id")
+    found = repeats.without_repeats(docs)
+    assert collected(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == removed_by_force(rows)
+
+
 def test_contaminated_documents(spark):
     item = prose(77, 40)
     part = " ".join(item.split()[:20])

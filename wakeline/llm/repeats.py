@@ -27,7 +27,7 @@ LENGTH = 50
 ANCHOR = 20
 PART_BYTES = 16_000_000
 BLOCK_STRETCHES = 20_000
-# An anchor with more occurrences is compared string by string, spread over all tasks.
+# An anchor with more occurrences in all texts is compared string by string, spread over all tasks.
 FREQUENT = 5_000
 SPANS = "array<struct<start:long,end:long>>"
 RUNS = ["anchor", "name", "first", "last", "owner"]
@@ -68,10 +68,15 @@ def _by_group(order_key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(order_key)))
 
 
+def _keys(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Names of anchors by their part and 32 more bits of their hash."""
+    return (hashes % np.uint64(parts) << np.uint64(32) | (hashes // np.uint64(parts)).astype(np.uint32)).astype(np.int64)
+
+
 def _shared_anchors(firsts: DataFrame, parts: int) -> DataFrame:
-    """``doc_id, anchors``: per document, the places of anchors that other documents have too.
+    """``doc_id, anchors, frequent``: per document, the places of anchors that other documents have too.
 
-    Places of frequent anchors are given as ``-1 - place``.
+    The row without ``doc_id`` has the keys of all frequent anchors instead.
     """
     names, kinds = ["hashes", "docs", "places", "counts"], [np.uint32, np.int64, np.int32, np.int32]
 
@@ -95,35 +100,39 @@ def _shared_anchors(firsts: DataFrame, parts: int) -> DataFrame:
             order = np.lexsort((places, docs, part))
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
-            frequent = np.repeat(lengths, lengths) > FREQUENT
-            counts = np.where((counts == 0) & frequent, -1, counts)
             columns = [c.astype(kind) for c, kind in zip((hashes, docs, places, counts), kinds)]
             cells = [pa.array([c[order[cuts[p] : cuts[p + 1]]].tobytes() for p in used], pa.binary()) for c in columns]
             yield pa.RecordBatch.from_arrays([pa.array(used), *cells], ["part", *names])
 
-    def answer(table: pa.Table) -> pa.Table:
+    def answer(part: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         hashes, docs, places, counts = (
             np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in zip(names, kinds)
         )
-        known = counts <= 0
+        known = counts == 0
         order = np.lexsort((docs, hashes, known))[: int((~known).sum())]
         starts, lengths = _by_group(hashes[order])
-        totals = np.add.reduceat(counts[order], starts) if len(starts) else np.zeros(0, np.int64)
+        totals = np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
         # Repeats within one document have the same doc_id throughout.
         shared = (docs[order[starts]] != docs[order[starts + lengths - 1]]) if len(starts) else np.zeros(0, bool)
         shared |= np.maximum.reduceat(counts[order], starts) > 1 if len(starts) else shared
         chosen = order[np.repeat(shared, lengths)]
-        often = np.repeat(totals > FREQUENT, lengths)[np.repeat(shared, lengths)]
-        found = np.concatenate([np.where(often, -1 - places[chosen], places[chosen]), np.where(counts[known] < 0, -1 - places[known], places[known])])
-        return pa.table([pa.array(np.concatenate([docs[chosen], docs[known]])), pa.array(found)], ["doc_id", "place"])
+        often = part[0].as_py() << 32 | hashes[order[starts]][shared & (totals > FREQUENT)].astype(np.int64)
+        none = pa.nulls(len(often), pa.int64())
+        found = pa.array(np.concatenate([docs[chosen], docs[known]])), pa.array(np.concatenate([places[chosen], places[known]]))
+        columns = [pa.chunked_array([found[0], none]), pa.chunked_array([found[1], none.cast(pa.int32())])]
+        columns.append(pa.chunked_array([pa.nulls(len(found[0]), pa.int64()), pa.array(often)]))
+        return pa.table(columns, ["doc_id", "place", "frequent"])
 
     asked = firsts.select("doc_id", "text").mapInArrow(ask, "part long, hashes binary, docs binary, places binary, counts binary")
-    found = asked.groupBy("part").applyInArrow(answer, "doc_id long, place int")
-    return found.groupBy("doc_id").agg(F.collect_list("place").alias("anchors"))
+    found = asked.groupBy("part").applyInArrow(answer, "doc_id long, place int, frequent long")
+    return found.groupBy("doc_id").agg(F.collect_list("place").alias("anchors"), F.collect_list("frequent").alias("frequent"))
 
 
-def _stretches(firsts: DataFrame) -> DataFrame:
-    """One row for each shared anchor of a document: the stretch of strings that have it."""
+def _stretches(firsts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
+    """One row for each shared anchor of a document: the stretch of strings that have it.
+
+    A frequent anchor has a row for each string instead, without its bytes.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.chunks(batches):
@@ -133,12 +142,10 @@ def _stretches(firsts: DataFrame) -> DataFrame:
             places = positions - bounds[row]
             listed = batch.column("anchors")
             owner = np.repeat(np.arange(batch.num_rows), np.array(listed.value_lengths(), np.int64))
-            wanted = np.array(listed.flatten()).astype(np.int64)
-            often = wanted < 0
-            wanted = owner << 40 | np.where(often, -1 - wanted, wanted)
-            here = row << 40 | places
-            single = np.isin(here, wanted[often])
-            held = np.isin(here, wanted[~often]) & ~single
+            wanted = owner << 40 | np.array(listed.flatten()).astype(np.int64)
+            held = np.isin(row << 40 | places, wanted)
+            single = held & np.isin(_keys(hashes, parts), frequent)
+            held &= ~single
             # Frequent anchors: every string for itself, named by its own hash.
             sizes = (last - first + 1)[single]
             begins = np.concatenate([first[held], ragged.expand(first[single], sizes)])
@@ -146,7 +153,7 @@ def _stretches(firsts: DataFrame) -> DataFrame:
             row = np.concatenate([row[held], np.repeat(row[single], sizes)])
             names = ragged.span_hashes(ragged.prefix_hashes(data), begins, ends)
             keys = np.concatenate([hashes[held], names[held.sum() :]])
-            lengths = ends - begins
+            lengths = np.where(np.arange(len(begins)) < held.sum(), ends - begins, 0)
             text = data[ragged.expand(begins, lengths)].tobytes()
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
             cells = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
@@ -168,7 +175,7 @@ def _first_owners(table: pa.Table) -> pa.Table:
     _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
     alone = members[group] == 1
     lone = table.filter(pa.array(alone))
-    ends = np.array(pc.binary_length(lone.column("stretch")), np.int64) - LENGTH
+    ends = np.maximum(np.array(pc.binary_length(lone.column("stretch")), np.int64) - LENGTH, 0)
     columns = [lone.column("anchor"), lone.column("name"), pa.array(np.zeros(len(ends), np.int64)), pa.array(ends), lone.column("least")]
     lone = pa.table(columns, RUNS)
     return lone if alone.all() else pa.concat_tables([lone, _sorted_owners(table.filter(pa.array(~alone)))])
@@ -233,15 +240,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     firsts = rows.withColumn("text_key", F.xxhash64("text")).join(small(copies), ["doc_id", "text_key"], "left_anti")
 
     total = owners.agg(F.sum("size")).first()[0] or 0
-    shared = settled(_shared_anchors(firsts, 1 + total // PART_BYTES))
-    stretches = _stretches(firsts.join(small(shared, width=1 + F.size("anchors") / 8), "doc_id"))
+    parts = 1 + total // PART_BYTES
+    found = settled(_shared_anchors(firsts, parts))
+    # At most one for every FREQUENT anchors of the texts.
+    often = found.where("doc_id is null").select("frequent").first()
+    frequent = np.array(often.frequent if often else [], np.int64)
+    shared = found.where("doc_id is not null").select("doc_id", "anchors")
+    stretches = _stretches(firsts.join(small(shared, width=1 + F.size("anchors") / 8), "doc_id"), frequent, parts)
     distinct = stretches.groupBy("anchor", "name").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.first("stretch").alias("stretch"))
     blocks = 1 + shared.select(F.sum(F.size("anchors"))).first()[0] // BLOCK_STRETCHES if shared.count() else 1
     block = F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")
     owned = distinct.groupBy(block).applyInArrow(_first_owners, "anchor long, name long, first long, last long, owner long")
-    found = stretches.drop("stretch").join(owned, ["anchor", "name"]).where("owner < doc_id")
+    repeated = stretches.drop("stretch").join(owned, ["anchor", "name"]).where("owner < doc_id")
     span = F.struct((F.col("begin") + F.col("first")).alias("start"), (F.col("begin") + F.col("last") + LENGTH).alias("end"))
-    spans = found.groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("spans"))
+    spans = repeated.groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("spans"))
     spans = spans.mapInArrow(_united, f"doc_id long, text_key long, spans {SPANS}")
     whole = copies.select("doc_id", "text_key", F.lit(True).alias("copied"), F.lit(None).cast(SPANS).alias("spans"))
     return spans.select("doc_id", "text_key", F.lit(False).alias("copied"), "spans").unionByName(whole)
