@@ -219,6 +219,15 @@ def test_licences(spark):
     assert (found[2].places, found[2].n_words, found[1].places) == ([1, 4], 6, [3])
 
 
+def test_licences_bundled_in_one_file(spark):
+    """Short notices made of words that many files have are found beside all others."""
+    common = ["Licensed under CC BY-NC 4.0.", "Licensed under the GNU Lesser General Public License."]
+    bundle = ". ".join(notice for _, notice, _ in licenses.NOTICES)
+    docs = spark.createDataFrame([(0, bundle), *((k, common[k % 2]) for k in range(1, 41))], "doc_id long, text string")
+    found = licenses.find_licenses(docs).where("doc_id = 0").first()
+    assert found.labels == sorted({label for label, _, _ in licenses.NOTICES})
+
+
 def test_secrets(spark):
     """The keys are made up for this test."""
     rows = [(1, 'x token = "abc" API_KEY:Zx81kQ== AKIA' + "Q7" * 10), (2, "commit " + "0a1b" * 7), (3, "key q8ZrT2vLx0Wm9KdPb4NcY7sHf1Jg end"), (4, "an_ordinary_identifier_name_here")]

@@ -1,9 +1,9 @@
 """Licence notices in texts, found through a positional index of rare words.
 
 Each licence notice is indexed by its uncommon words and their places in the
-notice. For every file, the licence words that are rarest over all files are
-looked up; where the distances between them agree with a notice, and the
-notice's key phrase stands in the file, the file carries that licence.
+notice. All licence words of a file are looked up, and those that are rare over
+all files weigh most; where the distances between them agree with a notice, and
+the notice's key phrase stands in the file, the file carries that licence.
 """
 
 from __future__ import annotations
@@ -105,11 +105,7 @@ def find_licenses(docs: DataFrame, looked_up: int = LOOKED_UP) -> DataFrame:
         postings += [(notice, w, rare[w], weight(w)) for w in chosen]
     postings = spark.createDataFrame(postings, "notice int, word string, at int, weight double")
 
-    # A file is looked up by its rarest licence words; common ones among them would match any notice.
-    known = F.create_map(*(F.lit(x) for pair in sorted(idf.items()) for x in pair)) if idf else F.create_map(F.lit(""), F.lit(0.0))
-    ranked = F.reverse(F.array_sort(F.transform(F.array_distinct("hits.word"), lambda w: F.struct(known[w].alias("idf"), w.alias("word")))))
-    rarest = with_hits.select("row", "hits", F.slice(ranked, 1, 4 * looked_up)["word"].alias("rarest"))
-    looked = rarest.select("row", "rarest", F.explode("hits").alias("hit")).where(F.expr("array_contains(rarest, hit.word)"))
+    looked = with_hits.select("row", F.explode("hits").alias("hit"))
     votes = (
         looked.select("row", "hit.*")
         .join(F.broadcast(postings), "word")
