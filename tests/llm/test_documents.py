@@ -253,6 +253,27 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sorted(pseudonyms.permute(k, 100, b"key", "x") for k in range(100)) == list(range(100))
 
 
+@pytest.mark.parametrize("value", [
+    "+1 (826) 555-4081", "+1 826 555 4081", "+18265554081", "+44 20 7946 0958", "+46 70 123 45 67", "+48 123 456 789", "+45 12 34 56 78",
+    "ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32",
+])
+def test_pseudonyms_do_not_depend_on_what_follows(value):
+    """The numbers are made up for this test or are published examples."""
+    alone, found = pseudonyms.rewrite(value, b"key")
+    assert alone != value and found.total() == 1
+    for after in (" 190", " 2024", " EUR", ", 7"):
+        assert pseudonyms.rewrite(value + after, b"key")[0] == alone + after
+        assert pseudonyms.rewrite(alone + after, b"key", undo=True)[0] == value + after
+    address = pseudonyms.rewrite("190.137.223.204", b"key")[0]
+    assert pseudonyms.rewrite(f"{value} 190.137.223.204", b"key")[0] == f"{alone} {address}"
+
+
+def test_phone_numbers_with_extensions_stay_whole():
+    """The number is made up for this test."""
+    new, found = pseudonyms.rewrite("+49 30 1234 5678-12", b"key")
+    assert found == {"phone": 1} and pseudonyms.rewrite("+49 30 1234 5678", b"key")[0] not in new
+
+
 def test_quality_on_held_out_documents(spark):
     """Poor documents shout; the classifier learns it from one half and is judged on the other."""
     rows = [(k, prose(k, 60) if k % 3 else prose(k, 60).upper().replace(" ", "!! ")) for k in range(600)]

@@ -24,14 +24,39 @@ from wakeline.llm.frames import on_workers, texts
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1), datetime.date(2099, 12, 31)
 EMAIL = re.compile(r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", re.ASCII)
+# Characters of an IBAN, by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_of(length: int, countries: str) -> str:
+    """Pattern of an IBAN of just that length, in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?:\x20?[A-Z0-9]{{4}}){{{groups}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
+IBAN = "|".join(_iban_of(*item) for item in IBAN_LENGTHS.items())
+# Usual groupings of a phone number's digits after the plus sign. A number after a space is no part of them.
+PHONE = r"""\d{10,15}
+    | \d{1,3}[\x20.-]?\(\d{2,4}\)[\x20.-]?\d{3,4}[\x20.-]\d{4}
+    | \d{1,3}[\x20.-]\d{2,3}[\x20.-]\d{3,4}[\x20.-]\d{4}
+    | \d{1,3}[\x20.-]\(?\d{2,3}\)?[\x20.-]\d{3}(?:[\x20.-]\d\d){2}
+    | \d{1,3}(?:[\x20.-]\d{3}){3}
+    | \d{2,3}[\x20.-]\d{3}(?:[\x20.-]\d\d){3}
+    | \d{2,3}(?:[\x20.-]\d\d){4,5}"""
+# Other countries' IBANs and other groupings of phone numbers are taken as far as they may reach.
 NUMBERS = re.compile(
     r"""(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d))
       | (?P<date>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w/-]))
-      | (?P<iban>(?<!\w)[A-Z]{2}\d\d(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?!\w))
+      | (?P<iban>(?<!\w)(?=[A-Z]{2}\d\d)(?:(?:IBAN)|[A-Z]{2}\d\d(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)(?!\w))
       | (?P<card>(?<![\w+])\d{4}(?:[\x20-]?\d{4}){2}[\x20-]?\d{1,7}(?!\w)|(?<![\w+])\d{4}[\x20-]\d{6}[\x20-]\d{5}(?!\w))
       | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-      | (?P<phone>(?<!\w)\+\d{1,3}(?:[\x20.-]?\(?\d{2,4}\)?){2,5}(?!\w)|(?<!\w)\(?\d{3}\)?[\x20.-]\d{3}[\x20.-]\d{4}(?!\w))
-    """,
+      | (?P<phone>(?<!\w)\+(?:(?:PHONE)(?![\w]|[.-]\d)|\d{1,3}(?:[\x20.-]?\(?\d{2,4}\)?){2,5}(?!\w))|(?<!\w)\(?\d{3}\)?[\x20.-]\d{3}[\x20.-]\d{4}(?!\w))
+    """.replace("IBAN", IBAN).replace("PHONE", PHONE),
     re.VERBOSE | re.ASCII,
 )
 
