@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.llm import contamination, exact_copies, licenses, near_copies, packing, pseudonyms, quality, repeats, secret_scan, token_counts
+from wakeline.llm import (
+    chats,
+    contamination,
+    exact_copies,
+    licenses,
+    middles,
+    near_copies,
+    packing,
+    pseudonyms,
+    quality,
+    repeats,
+    secret_scan,
+    token_counts,
+    vector_codes,
+)
+from wakeline.llm.frames import settled, small
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +121,49 @@ def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without long strings from earlier documents."""
     return repeats.without_repeats(documents(spark, tables_dir)).drop("kept")
+
+
+def document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text it gives back."""
+    found = middles.fill_in_middle(documents(spark, tables_dir))
+    output, form = F.col("output"), F.col("form")
+    piece = middles.pieces(output, form)
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        F.char_length(piece["prefix"]).cast("long").alias("prefix_chars"),
+        F.char_length(piece["middle"]).cast("long").alias("middle_chars"),
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(middles.restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with the error that each one and each label has."""
+    coded, books = vector_codes.compress(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+    coded = settled(coded)
+    labels = settled(coded.groupBy(F.col("label").alias("of label")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(small(labels), F.col("label").eqNullSafe(F.col("of label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations formatted for training, with digests of what can be read back from the result.
+
+    ``conversations`` has ``conv_id, turn, role, text``.
+    """
+    turns = conversations.select("conv_id", "turn", "role", chats.text_parts(F.col("text")).alias("parts"))
+    formatted = settled(chats.format_chats(turns))
+    said = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = F.array_join("learned", "")
+    return chats.read_chats(formatted).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.char_length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
