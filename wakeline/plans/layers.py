@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators import layers, search
+from wakeline.operators import layers, search, tiles
 from wakeline.operators.ranking import top_k
 from wakeline.plans import common
 from wakeline.plans.search import DEFAULT_BOX, DEFAULT_FLAG_TEXT, DEFAULT_VESSEL
@@ -64,6 +64,13 @@ def hourly_density(spark: SparkSession, tables_dir: str, cell_deg: float = 1.0)
     return layers.hourly_density(common.position_reports(spark, tables_dir), cell_deg)
 
 
+def map_tiles(spark: SparkSession, tables_dir: str, min_zoom: int = 0, max_zoom: int = tiles.MAX_ZOOM) -> DataFrame:
+    """The whole fleet on a zoomable map, written so that a map can fetch a single tile."""
+    made = tiles.map_tiles(common.position_reports(spark, tables_dir), min_zoom, max_zoom)
+    snapshot = layer_files.write_tile_layer(made, f"{job_dir(spark, 'map_tiles', tables_dir)}/layer")
+    return spark.read.schema(made.schema).parquet(snapshot).select(*made.columns)
+
+
 def _write_and_read(spark: SparkSession, points: DataFrame, job: str, tables_dir: str) -> DataFrame:
     layer = f"{job_dir(spark, job, tables_dir)}/layer"
     snapshot = layer_files.write_point_layer(points, layer)
@@ -121,6 +128,17 @@ def fleet_route_points(
 
 _CELLS = "floor(lat / 0.5)::BIGINT AS cell_lat, floor(lon / 0.5)::BIGINT AS cell_lon"
 
+MAP_TILES_SQL = common.POSITION_REPORTS_CTE + """
+, pixels AS (
+    SELECT z AS zoom, mmsi, CAST(floor(256 * 2**z * ((CASE lon WHEN 180 THEN -180 ELSE lon END) + 180) / 360) AS INTEGER) AS x,
+           CAST(floor(256 * 2**z * (0.5 - ln(tan(pi() / 4 + radians(lat) / 2)) / (2 * pi()))) AS INTEGER) AS y
+    FROM p, range(11) t(z) WHERE lat BETWEEN -85.05 AND 85.05
+)
+SELECT zoom, x // 256 AS tile_x, y // 256 AS tile_y, x % 256 AS pixel_x, y % 256 AS pixel_y, count(*) AS reports,
+       count(DISTINCT mmsi) AS vessels, CASE WHEN count(DISTINCT mmsi) = 1 THEN min(mmsi) END AS mmsi
+FROM pixels GROUP BY zoom, x, y
+"""
+
 MAP_POINTS_SQL = common.POSITION_REPORTS_CTE + """
 SELECT mmsi, lon, lat FROM p
 """

@@ -7,10 +7,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from wakeline.plans import areas, fleet, layers, preparation, receivers, runs, search, tracks, voyages
+from wakeline.plans import archive, areas, fleet, layers, preparation, receivers, runs, search, tracks, voyages
 from wakeline.streaming import jobs as stream_jobs
 
-JOB_MODULES = (preparation, fleet, tracks, search, layers, areas, receivers, voyages, runs, stream_jobs)
+JOB_MODULES = (preparation, archive, fleet, tracks, search, layers, areas, receivers, voyages, runs, stream_jobs)
 
 
 def _is_job(fn) -> bool:

@@ -4,7 +4,7 @@ A table is a folder of snapshot folders, ``v-<version>-<token>``. A writer
 fills a new snapshot with ordinary Spark writes and then creates the marker
 ``_PUBLISHED`` inside it; readers take the newest marked snapshot. A failed
 or running write therefore never shows, and the previous snapshot stays
-readable until the new one is complete. Nothing is deleted: earlier
+readable until the new one is complete. Nothing published is deleted: earlier
 snapshots are left for a retention job to remove.
 
 File operations go through the Hadoop ``FileSystem`` of the path, so the
@@ -47,6 +47,12 @@ def publish(spark: SparkSession, snapshot: str) -> None:
     fs.create(marker, True).close()
 
 
+def discard(spark: SparkSession, snapshot: str) -> None:
+    """Remove a folder from ``new_snapshot`` that its own run filled, never published and no longer needs."""
+    fs, path = _fs(spark, snapshot)
+    fs.delete(path, True)
+
+
 def _published(spark: SparkSession, table: str) -> list[tuple[int, str]]:
     """Published snapshots found with one glob over their markers, oldest first."""
     fs, path = _fs(spark, table)
