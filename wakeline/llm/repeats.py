@@ -28,6 +28,8 @@ ANCHOR = 20
 PART_BYTES = 16_000_000
 BLOCK_STRETCHES = 20_000
 # An anchor with more occurrences in all texts is compared string by string, spread over all tasks.
+# Texts whose anchors are counted together before they are sent on; larger slices send fewer rows.
+SLICE_BYTES = 2_000_000
 FREQUENT = 5_000
 SPANS = "array<struct<start:long,end:long>>"
 RUNS = ["anchor", "name", "first", "last", "owner"]
@@ -81,7 +83,7 @@ def _shared_anchors(firsts: DataFrame, parts: int) -> DataFrame:
     names, kinds = ["hashes", "docs", "places", "counts"], [np.uint32, np.int64, np.int32, np.int32]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.chunks(batches):
+        for batch in ragged.chunks(batches, size=SLICE_BYTES):
             data, bounds = ragged.text_bytes(batch.column("text"))
             hashes, positions, _, _ = anchors(data, bounds)
             row = np.searchsorted(bounds, positions, "right") - 1
@@ -135,7 +137,7 @@ def _stretches(firsts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.chunks(batches):
+        for batch in ragged.chunks(batches, size=SLICE_BYTES):
             data, bounds = ragged.text_bytes(batch.column("text"))
             hashes, positions, first, last = anchors(data, bounds)
             row = np.searchsorted(bounds, positions, "right") - 1
@@ -274,7 +276,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.chunks(batches):
+        for batch in ragged.chunks(batches, size=SLICE_BYTES):
             data, bounds = ragged.text_bytes(batch.column("text"))
             found = []
             for a, b, copied, spans in zip(bounds, bounds[1:], batch.column("copied").to_pylist(), batch.column("spans").to_pylist()):
