@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import oracle
 from wakeline.operators.areas import match_areas
-from wakeline.plans import preparation, runs, tracks, voyages
+from wakeline.plans import archive, layers, preparation, runs, tracks, voyages
 from wakeline.sources import readers
 from wakeline.streaming import jobs
 
@@ -29,7 +29,8 @@ def empty_tables(spark, scratch):
         preparation.cleaning_rejects, preparation.prepare_position_reports, tracks.vessel_displacement,
         jobs.stream_clean_positions, jobs.stream_cleaning_rejects, jobs.stream_hourly_density, jobs.stream_avg_speed,
         voyages.route_legs, voyages.name_position_reports, voyages.destination_consistency, voyages.anchorages,
-        voyages.close_encounters,
+        voyages.close_encounters, voyages.voyage_log, voyages.gate_passages, voyages.position_forecast, voyages.sea_distances,
+        layers.map_tiles, archive.daily_archive,
     ],
 )
 def test_a_feed_without_messages_gives_an_empty_result(spark, empty_tables, job):
