@@ -25,11 +25,11 @@ def test_snapshot_replaces_whole_and_ignores_unpublished(spark, scratch):
     assert snapshots.read_table(spark, table).count() == 5
 
 
-def test_publish_by_version_is_found(spark, scratch):
+def test_the_highest_version_is_read_whatever_the_order_of_writes(spark, scratch):
     table = os.path.join(scratch, "t")
     snapshots.write_table(spark.range(2), table, version=4)
-    assert snapshots.published_version(spark, table, 4) is not None
-    assert snapshots.published_version(spark, table, 5) is None
+    snapshots.write_table(spark.range(3), table, version=1)
+    assert snapshots.read_table(spark, table).count() == 2
 
 
 def test_point_layer_round_trip_keeps_every_row(spark, scratch):

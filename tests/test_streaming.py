@@ -11,7 +11,7 @@ import oracle
 from wakeline.plans import fleet, layers, preparation, tracks
 from wakeline.sources import snapshots
 from wakeline.sources.readers import read_flags, read_watch_lists
-from wakeline.streaming import feeds, jobs
+from wakeline.streaming import jobs
 
 SCALE = "odd"
 
@@ -66,7 +66,6 @@ AGGREGATE_SQL = {
     "avg_speed": fleet.AVG_SPEED_SQL,
     "latest_position": tracks.LATEST_POSITION_SQL,
     "vessel_displacement": tracks.VESSEL_DISPLACEMENT_SINGLE_SQL,
-    "hourly_density": layers.HOURLY_DENSITY_SQL,
 }
 
 
@@ -79,12 +78,11 @@ def test_running_aggregates_ignore_arrival_order(spark, pieces, flags, name):
     newest_first = list(reversed(pieces))
     land(newest_first[:4], landing, 0)
     jobs.run_report_aggregate(spark, name, landing, flags, output, checkpoint, max_files_per_trigger=2)
-    jobs.compact(spark, name, output)
     land(newest_first[4:], landing, 4)
     jobs.run_report_aggregate(spark, name, landing, flags, output, checkpoint, max_files_per_trigger=1)
-    result = jobs.read_aggregate(spark, name, output)
+    result = snapshots.read_table(spark, output)
     oracle.assert_matches(result, AGGREGATE_SQL[name], oracle.data_dir(SCALE))
-    assert len(snapshots.published(spark, f"{output}/result")) >= 3
+    assert len(snapshots.published(spark, output)) >= 3
 
 
 def test_late_files_count_in_hourly_density(spark, pieces, flags):
@@ -96,13 +94,35 @@ def test_late_files_count_in_hourly_density(spark, pieces, flags):
     half = len(pieces) // 2
     for start, part in enumerate((pieces[half:], pieces[:half])):
         land(part, landing, start * len(pieces))
-        jobs.run_report_aggregate(
-            spark, "hourly_density", landing, flags, output, checkpoint, max_files_per_trigger=1, compact_every=2
-        )
-    assert len(snapshots.published(spark, f"{output}/base")) >= 2
-    assert len(feeds.folded_batches(spark, output)) >= 4
-    result = jobs.read_aggregate(spark, "hourly_density", output)
-    oracle.assert_matches(result, layers.HOURLY_DENSITY_SQL, oracle.data_dir(SCALE))
+        jobs.run_hourly_density(spark, landing, flags, output, checkpoint, max_files_per_trigger=1)
+    oracle.assert_matches(jobs.read_hourly_density(spark, output), layers.HOURLY_DENSITY_SQL, oracle.data_dir(SCALE))
+
+
+@pytest.mark.parametrize("name", ["avg_speed", "hourly_density"])
+def test_a_batch_replayed_after_a_crash_counts_once(spark, pieces, flags, name):
+    """The last batch has written its rows, but the stream stopped before noting that it was done."""
+    base = tempfile.mkdtemp(prefix="wakeline-stream-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    land(pieces, landing, 0)
+    output, checkpoint = os.path.join(base, "out"), os.path.join(base, "ck")
+
+    def run():
+        if name == "hourly_density":
+            jobs.run_hourly_density(spark, landing, flags, output, checkpoint, max_files_per_trigger=3)
+            return jobs.read_hourly_density(spark, output), layers.HOURLY_DENSITY_SQL
+        jobs.run_report_aggregate(spark, name, landing, flags, output, checkpoint, max_files_per_trigger=3)
+        return snapshots.read_table(spark, output), AGGREGATE_SQL[name]
+
+    run()
+    files = len(glob.glob(f"{output}/**/part-*.parquet", recursive=True))
+    last = max(os.listdir(f"{checkpoint}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    for path in (f"{checkpoint}/commits/{last}", f"{checkpoint}/commits/.{last}.crc"):
+        if os.path.exists(path):
+            os.remove(path)
+    result, sql = run()
+    assert len(glob.glob(f"{output}/**/part-*.parquet", recursive=True)) > files
+    oracle.assert_matches(result, sql, oracle.data_dir(SCALE))
 
 
 def test_watch_list_hits_and_area_alerts(spark, pieces, flags):

@@ -90,14 +90,6 @@ def latest_snapshot(spark: SparkSession, table: str) -> str | None:
     return found[-1][1] if found else None
 
 
-def published_version(spark: SparkSession, table: str, version: int) -> str | None:
-    """A published snapshot with exactly this version, if any."""
-    for v, path in _published(spark, table):
-        if v == version:
-            return path
-    return None
-
-
 def write_table(df: DataFrame, table: str, version: int | None = None, partition_by=None) -> str:
     """Write ``df`` as a new snapshot of ``table`` and publish it; return its path."""
     snapshot = new_snapshot(table, version)

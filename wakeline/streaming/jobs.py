@@ -11,13 +11,10 @@ The ``run_*`` functions take an explicit source folder, output and
 checkpoint and a trigger, for deployment as long-running queries.
 
 Stateless jobs append to a Parquet file sink, which commits each batch
-exactly once. Running aggregates keep their state in Spark's state store
-(part of the checkpoint) and, in update mode, append only the keys each
-micro-batch changed to a change log; readers take each key's newest value,
-and ``compact`` folds the log into a base snapshot. Hourly density logs each
-micro-batch's own counts instead, which readers add up, so it needs no state.
-Every aggregate also publishes its finished table after every micro-batch, and
-no final table depends on arrival order or batch boundaries.
+exactly once. Aggregates by vessel keep their state in Spark's state store (part
+of the checkpoint) and publish their table after every micro-batch. Hourly
+density has no such bound, so each micro-batch appends its own counts and
+readers add them up. No result depends on arrival order or batch boundaries.
 """
 
 from __future__ import annotations
@@ -29,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.geo import haversine_km
 from wakeline.functions.ids import POSITION_REPORT_TYPES, is_ship_id
-from wakeline.functions.times import parse_message_time
+from wakeline.functions.times import parse_message_time, utc_hour
 from wakeline.operators import enrich, quality, search, tracks
 from wakeline.operators.fleet import KMH_PER_KNOT
 from wakeline.operators.layers import with_cells
@@ -69,32 +66,6 @@ def run_append(
     )
 
 
-def run_aggregate(
-    spark: SparkSession,
-    source: str | Source,
-    state: Transform,
-    keys,
-    output: str,
-    checkpoint: str,
-    once: bool = True,
-    max_files_per_trigger: int | None = None,
-    interval: str | None = None,
-    compact_every: int | None = feeds.COMPACT_EVERY,
-    finish: Transform | None = None,
-    per_batch: Transform | None = None,
-):
-    """Keep ``state(stream)``, keyed by ``keys``, current under ``output`` as a change log.
-
-    With ``finish`` the shaped result is also published after every batch. With
-    ``per_batch`` the stream's rows are counted batch by batch and added up.
-    """
-    messages = feeds.read_message_stream(spark, source, max_files_per_trigger)
-    return feeds.append_changes(
-        state(messages), output, keys, checkpoint, once=once, interval=interval, compact_every=compact_every,
-        finish=finish, per_batch=per_batch,
-    )
-
-
 # Cleaning: position reports and quarantined rows in one sink, partitioned by outcome.
 
 
@@ -155,7 +126,7 @@ def run_watch_list_hits(spark, source, flags, watch_lists, output, checkpoint, *
     )
 
 
-# Running aggregates: state in the state store, changed keys appended per batch.
+# Aggregates by vessel: the state of each vessel, and the table made of all states.
 
 
 def vessel_flag_state(reports: DataFrame) -> DataFrame:
@@ -210,72 +181,52 @@ def displacement_rows(state: DataFrame) -> DataFrame:
     )
 
 
-def hourly_state(reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
-    """Per UTC hour, cell and vessel: number of reports. Distinct vessels follow from it exactly."""
-    timed = reports.where(F.col("ts").isNotNull())
-    hours = with_cells(timed, cell_deg).groupBy(F.window("ts", "1 hour").alias("w"), "cell_lat", "cell_lon", "mmsi")
-    return hours.agg(F.count(F.lit(1)).alias("fixes")).select(
-        F.col("w.start").alias("hour"), "cell_lat", "cell_lon", "mmsi", "fixes"
-    )
-
-
-def hourly_cells(state: DataFrame) -> DataFrame:
-    return state.groupBy("hour", "cell_lat", "cell_lon").agg(
-        F.sum("fixes").alias("fixes"), F.count(F.lit(1)).alias("vessels")
-    )
-
-
-# The aggregate whose batches are counted one by one and added up.
-ADDED = "hourly_density"
-
-# Named running aggregates: (state of the reports, its key columns, shaping of the result).
+# Each aggregate by vessel: its state, and the table made of all states.
 AGGREGATES = {
-    "vessels_per_flag": (vessel_flag_state, ("mmsi",), flag_counts),
-    "avg_speed": (speed_state, ("mmsi",), mean_speeds),
-    "latest_position": (latest_state, ("mmsi",), latest_rows),
-    "vessel_displacement": (ends_state, ("mmsi",), displacement_rows),
-    "hourly_density": (hourly_state, ("hour", "cell_lat", "cell_lon", "mmsi"), hourly_cells),
+    "vessels_per_flag": (vessel_flag_state, flag_counts),
+    "avg_speed": (speed_state, mean_speeds),
+    "latest_position": (latest_state, latest_rows),
+    "vessel_displacement": (ends_state, displacement_rows),
 }
 
 
 def run_report_aggregate(
-    spark, name: str, source: str, flags: DataFrame, output: str, checkpoint: str, **trigger,
+    spark, name: str, source: str | Source, flags: DataFrame, output: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, **trigger,
 ):
-    """Keep one of ``AGGREGATES`` over the position reports of arriving files.
+    """Keep one of ``AGGREGATES`` over the position reports of arriving files as snapshot table ``output``."""
+    state, finish = AGGREGATES[name]
+    reports = stream_position_reports(feeds.read_message_stream(spark, source, max_files_per_trigger), flags)
+    return feeds.publish_state(state(reports), finish, output, checkpoint, **trigger)
 
-    The finished table is published after every batch.
-    """
-    state, keys, finish = AGGREGATES[name]
-    trigger.setdefault("finish", finish)
-    if name == ADDED:
-        trigger["per_batch"] = state
 
-    def build(messages: DataFrame) -> DataFrame:
-        reports = stream_position_reports(messages, flags)
-        return reports if name == ADDED else state(reports)
+# Hourly density: counts of each micro-batch, added up by readers.
 
-    return run_aggregate(spark, source, build, keys, output, checkpoint, **trigger)
 
+def hourly_counts(reports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
+    """Reports by UTC hour, cell and vessel, from which distinct vessels follow exactly."""
+    timed = reports.where(F.col("ts").isNotNull()).withColumn("hour", utc_hour("ts"))
+    return with_cells(timed, cell_deg).groupBy("hour", "cell_lat", "cell_lon", "mmsi").agg(F.count(F.lit(1)).alias("fixes"))
 
-def read_aggregate(spark: SparkSession, name: str, output: str) -> DataFrame | None:
-    """The current result of a running aggregate, or None before anything arrived.
 
-    The table published after the newest batch is read when there is one;
-    otherwise the result is resolved from the change log.
-    """
-    _, keys, finish = AGGREGATES[name]
-    results = snapshots.published(spark, f"{output}/result")
-    logs = snapshots.published(spark, f"{output}/log")
-    if results and logs and results[-1][0] >= logs[-1][0]:
-        return spark.read.parquet(results[-1][1])
-    current = feeds.read_changes(spark, output, keys, name == ADDED)
-    return None if current is None else finish(current.drop(feeds.BATCH_COLUMN))
+def hourly_cells(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("hour", "cell_lat", "cell_lon").agg(
+        F.sum("fixes").alias("fixes"), F.count_distinct("mmsi").alias("vessels")
+    )
+
+
+def run_hourly_density(
+    spark, source: str | Source, flags: DataFrame, output: str, checkpoint: str,
+    max_files_per_trigger: int | None = None, **trigger,
+):
+    """Append hourly counts of arriving position reports to ``output``; ``read_hourly_density`` adds them up."""
+    reports = stream_position_reports(feeds.read_message_stream(spark, source, max_files_per_trigger), flags)
+    return feeds.append_counts(reports, hourly_counts, output, checkpoint, **trigger)
 
 
-def compact(spark: SparkSession, name: str, output: str) -> str | None:
-    """Fold a running aggregate's change log into a base snapshot."""
-    _, keys, _ = AGGREGATES[name]
-    return feeds.compact_changes(spark, output, keys, name == ADDED)
+def read_hourly_density(spark: SparkSession, output: str) -> DataFrame:
+    """Reports and vessels per UTC hour and grid cell, of all that has arrived."""
+    return hourly_cells(feeds.read_counts(spark, output))
 
 
 # Jobs of (spark, tables_dir).
@@ -326,11 +277,7 @@ def stream_watch_list_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _aggregate_job(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     source, output, checkpoint = _paths(spark, f"stream_{name}", tables_dir)
     run_report_aggregate(spark, name, source, Tables(spark, tables_dir).flags(), output, checkpoint)
-    result = read_aggregate(spark, name, output)
-    if result is None:
-        state, _, finish = AGGREGATES[name]
-        result = finish(state(common.position_reports(spark, tables_dir))).limit(0)
-    return result
+    return snapshots.read_table(spark, output)
 
 
 def stream_vessels_per_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,7 +302,9 @@ def stream_vessel_displacement(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_hourly_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly grid-cell traffic kept current; late rows count in the hour of their time."""
-    return _aggregate_job(spark, tables_dir, "hourly_density")
+    source, output, checkpoint = _paths(spark, "stream_hourly_density", tables_dir)
+    run_hourly_density(spark, source, Tables(spark, tables_dir).flags(), output, checkpoint)
+    return read_hourly_density(spark, output)
 
 
 STREAM_AREA_ALERTS_SQL = common.POSITION_REPORTS_CTE + """
