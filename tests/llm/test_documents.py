@@ -198,6 +198,25 @@ def test_repeats_frequent_only_over_all_slices(spark, monkeypatch):
     assert collected(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == removed_by_force(rows)
 
 
+def test_repeats_without_broadcasts(docs, monkeypatch):
+    """Texts that have to move for the last join come back whole, and none move to learn their shared anchors."""
+    moved = []
+    monkeypatch.setattr(repeats, "small", lambda frame, **_: moved.append(frame.columns) or frame)
+    rows = [r for r in ROWS if r[0] is not None]
+    found = repeats.without_repeats(docs.where("doc_id is not null"))
+    assert collected(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == removed_by_force(rows)
+    # Keys of whole copies and the final spans are all that texts are joined with.
+    assert moved == [["digest", "first_doc"], ["doc_id", "text_key"], ["doc_id", "text_key", "copied", "spans"]]
+
+
+def test_repeats_filter_too_small(docs, monkeypatch):
+    """A filter with few bits lets more anchors pass, and the result stays the same."""
+    monkeypatch.setattr(repeats, "FILTER_BYTES", 10)
+    rows = [r for r in ROWS if r[0] is not None]
+    found = repeats.without_repeats(docs.where("doc_id is not null"))
+    assert collected(found, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == removed_by_force(rows)
+
+
 def test_contaminated_documents(spark):
     item = prose(77, 40)
     part = " ".join(item.split()[:20])

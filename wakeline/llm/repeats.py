@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ BLOCK_STRETCHES = 20_000
 SLICE_BYTES = 2_000_000
 # An anchor with more occurrences in all texts is compared string by string, spread over all tasks.
 FREQUENT = 5_000
+# Bits for each shared anchor in the filter that all tasks get, how many of them it sets, and the most bytes of all.
+ANCHOR_BITS = 16
+MARKS = np.array([1, 0x9E3779B1, 0x85EBCA77], np.uint64)
+FILTER_BYTES = 128_000_000
 SPANS = "array<struct<start:long,end:long>>"
 RUNS = ["anchor", "name", "first", "last", "owner"]
 
@@ -75,97 +80,126 @@ def _keys(hashes: np.ndarray, parts: int) -> np.ndarray:
     return (hashes % np.uint64(parts) << np.uint64(32) | (hashes // np.uint64(parts)).astype(np.uint32)).astype(np.int64)
 
 
-def _shared_anchors(firsts: DataFrame, parts: int) -> DataFrame:
-    """``doc_id, anchors, frequent``: per document, the places of anchors that other documents have too.
+def _places(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bits that stand for each anchor in its part's share of the filter, one row for each of ``MARKS``."""
+    parts = np.uint64(len(sizes))
+    part, rest = (hashes % parts).astype(np.int64), hashes // parts & np.uint64(0xFFFFFFFF)
+    begins = np.cumsum(sizes) - sizes
+    spread = rest * MARKS[:, None] & np.uint64(0xFFFFFFFF)
+    return begins[part] + (spread * sizes[part].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+
+
+def _shared_anchors(firsts: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """``bits, sizes, frequent, total``: a Bloom filter of the anchors that several documents have.
 
-    The row without ``doc_id`` has the keys of all frequent anchors instead.
+    ``sizes`` are the numbers of bits for each part of the anchors, ``frequent``
+    the keys of frequent anchors and ``total`` the occurrences of all shared ones.
+    The filter never misses a shared anchor. It takes at most ``FILTER_BYTES``;
+    with more anchors than suit it, more of the others pass and are compared too.
     """
-    names, kinds = ["hashes", "docs", "places", "counts"], [np.uint32, np.int64, np.int32, np.int32]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.chunks(batches, size=SLICE_BYTES):
             data, bounds = ragged.text_bytes(batch.column("text"))
             hashes, positions, _, _ = anchors(data, bounds)
+            if not len(hashes):
+                continue
             row = np.searchsorted(bounds, positions, "right") - 1
-            docs = np.array(batch.column("doc_id"), np.int64)[row]
-            order = np.lexsort((docs, hashes))
-            hashes, docs, places = hashes[order], docs[order], (positions - bounds[row])[order]
-            starts, lengths = _by_group(hashes)
-            several = docs[starts] != docs[starts + lengths - 1] if len(starts) else np.zeros(0, bool)
-            # One row speaks for an anchor that several documents of this batch have; the others need no answer.
-            counts = np.ones(len(hashes), np.int64)
-            counts[starts[several]] = lengths[several]
-            counts[ragged.expand(starts[several] + 1, lengths[several] - 1)] = 0
-            part = np.where(counts > 0, hashes % np.uint64(parts), places % parts).astype(np.int64)
-            # Within a part 32 more bits of the hash do; in order of documents the rest packs well.
-            hashes = hashes // np.uint64(parts)
-            order = np.lexsort((places, docs, part))
+            order = np.lexsort((row, hashes))
+            starts, lengths = _by_group(hashes[order])
+            # Each anchor once, with its occurrences and whether several texts have it.
+            several = row[order[starts]] != row[order[starts + lengths - 1]]
+            hashes, counts = hashes[order[starts]], (lengths << 1 | several).astype(np.int32)
+            part = (hashes % np.uint64(parts)).astype(np.int64)
+            # Within a part 32 more bits of the hash do.
+            hashes = (hashes // np.uint64(parts)).astype(np.uint32)
+            order = np.argsort(part, kind="stable")
             cuts = np.searchsorted(part[order], np.arange(parts + 1))
             used = np.flatnonzero(np.diff(cuts))
-            columns = [c.astype(kind) for c, kind in zip((hashes, docs, places, counts), kinds)]
-            cells = [pa.array([c[order[cuts[p] : cuts[p + 1]]].tobytes() for p in used], pa.binary()) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(used), *cells], ["part", *names])
+            cells = [pa.array([c[order[cuts[p] : cuts[p + 1]]].tobytes() for p in used], pa.binary()) for c in (hashes, counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(used), *cells], ["part", "hashes", "counts"])
 
     def answer(part: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
-        hashes, docs, places, counts = (
-            np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in zip(names, kinds)
+        hashes, counts = (
+            np.frombuffer(b"".join(table.column(c).to_pylist()), kind) for c, kind in (("hashes", np.uint32), ("counts", np.int32))
         )
-        known = counts == 0
-        order = np.lexsort((docs, hashes, known))[: int((~known).sum())]
+        order = np.argsort(hashes, kind="stable")
         starts, lengths = _by_group(hashes[order])
-        totals = np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else np.zeros(0, np.int64)
-        # Repeats within one document have the same doc_id throughout.
-        shared = (docs[order[starts]] != docs[order[starts + lengths - 1]]) if len(starts) else np.zeros(0, bool)
-        shared |= np.maximum.reduceat(counts[order], starts) > 1 if len(starts) else shared
-        chosen = order[np.repeat(shared, lengths)]
-        often = part[0].as_py() << 32 | hashes[order[starts]][shared & (totals > FREQUENT)].astype(np.int64)
-        none = pa.nulls(len(often), pa.int64())
-        found = pa.array(np.concatenate([docs[chosen], docs[known]])), pa.array(np.concatenate([places[chosen], places[known]]))
-        columns = [pa.chunked_array([found[0], none]), pa.chunked_array([found[1], none.cast(pa.int32())])]
-        columns.append(pa.chunked_array([pa.nulls(len(found[0]), pa.int64()), pa.array(often)]))
-        return pa.table(columns, ["doc_id", "place", "frequent"])
-
-    asked = firsts.select("doc_id", "text").mapInArrow(ask, "part long, hashes binary, docs binary, places binary, counts binary")
-    found = asked.groupBy("part").applyInArrow(answer, "doc_id long, place int, frequent long")
-    return found.groupBy("doc_id").agg(F.collect_list("place").alias("anchors"), F.collect_list("frequent").alias("frequent"))
-
-
-def _stretches(firsts: DataFrame, frequent: np.ndarray, parts: int) -> DataFrame:
+        totals = np.add.reduceat(counts[order] >> 1, starts, dtype=np.int64)
+        shared = (lengths > 1) | (counts[order[starts]] & 1 > 0)
+        found, totals = hashes[order[starts]][shared].astype(np.uint64), totals[shared]
+        size = np.array([8 * max(1, min(len(found) * ANCHOR_BITS, 8 * FILTER_BYTES // parts) // 8)])
+        bits = np.zeros(size[0], bool)
+        bits[_places(found, size)] = True
+        often = part[0].as_py() << 32 | found[totals > FREQUENT].astype(np.int64)
+        row = {"part": part[0].as_py(), "bits": np.packbits(bits).tobytes(), "frequent": often.tobytes(), "total": int(totals.sum())}
+        return pa.Table.from_pylist([row], pa.schema([("part", pa.int64()), ("bits", pa.binary()), ("frequent", pa.binary()), ("total", pa.int64())]))
+
+    asked = firsts.select("text").mapInArrow(ask, "part long, hashes binary, counts binary")
+    # Bounded by FILTER_BYTES, and one key at most for every FREQUENT anchors of the texts.
+    found = {r.part: r for r in asked.groupBy("part").applyInArrow(answer, "part long, bits binary, frequent binary, total long").collect()}
+    cells = [found[p].bits if p in found else b"\0" for p in range(parts)]
+    frequent = np.frombuffer(b"".join(r.frequent for r in found.values()), np.int64)
+    sizes = np.array([8 * len(c) for c in cells])
+    return np.frombuffer(b"".join(cells), np.uint8), sizes, frequent, sum(r.total for r in found.values())
+
+
+def _news(names: np.ndarray, docs: np.ndarray, known: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which stretches are new or have a smaller ``doc_id`` than before, and ``known, least`` with them."""
+    order = np.lexsort((docs, names))
+    pick = order[_by_group(names[order])[0]]
+    at = np.searchsorted(known, names[pick])
+    old = np.append(known, np.uint64(0))[at] == names[pick]
+    old &= at < len(known)
+    smaller = old.copy()
+    smaller[old] = docs[pick[old]] < least[at[old]]
+    least[at[smaller]] = docs[pick[smaller]]
+    new = pick[~old]
+    known, least = np.insert(known, at[~old], names[new]), np.insert(least, at[~old], docs[new])
+    return pick[~old | smaller], known, least
+
+
+def _stretches(firsts: DataFrame, shared: Broadcast, distinct: bool) -> DataFrame:
     """One row for each shared anchor of a document: the stretch of strings that have it.
 
-    A frequent anchor has a row for each string instead, without its bytes.
+    A frequent anchor has a row for each string instead. With ``distinct``, equal
+    stretches of a partition have one row, which has their bytes and smallest ``doc_id``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, sizes, frequent = shared.value
+        known, least = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in ragged.chunks(batches, size=SLICE_BYTES):
             data, bounds = ragged.text_bytes(batch.column("text"))
-            hashes, positions, first, last = anchors(data, bounds)
-            row = np.searchsorted(bounds, positions, "right") - 1
-            places = positions - bounds[row]
-            listed = batch.column("anchors")
-            owner = np.repeat(np.arange(batch.num_rows), np.array(listed.value_lengths(), np.int64))
-            wanted = owner << 40 | np.array(listed.flatten()).astype(np.int64)
-            held = np.isin(row << 40 | places, wanted)
-            single = held & np.isin(_keys(hashes, parts), frequent)
+            hashes, _, first, last = anchors(data, bounds)
+            places = _places(hashes, sizes)
+            held = (bits[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).all(axis=0)
+            single = held & np.isin(_keys(hashes, len(sizes)), frequent)
             held &= ~single
             # Frequent anchors: every string for itself, named by its own hash.
-            sizes = (last - first + 1)[single]
-            begins = np.concatenate([first[held], ragged.expand(first[single], sizes)])
+            begins = np.concatenate([first[held], ragged.expand(first[single], (last - first + 1)[single])])
             ends = np.concatenate([last[held], begins[held.sum() :]]) + LENGTH
-            row = np.concatenate([row[held], np.repeat(row[single], sizes)])
+            row = np.searchsorted(bounds, begins, "right") - 1
             names = ragged.span_hashes(ragged.prefix_hashes(data), begins, ends)
-            keys = np.concatenate([hashes[held], names[held.sum() :]])
-            lengths = np.where(np.arange(len(begins)) < held.sum(), ends - begins, 0)
-            text = data[ragged.expand(begins, lengths)].tobytes()
+            keys = np.concatenate([hashes[held], names[held.sum() :]]).astype(np.uint32).view(np.int32)
+            if not distinct:
+                at = pa.array(row)
+                columns = [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(begins - bounds[row])]
+                columns += [pa.array(keys), pa.array(names.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "begin", "anchor", "name"])
+                continue
+            docs = np.array(batch.column("doc_id"), np.int64)[row]
+            pick, known, least = _news(names, docs, known, least)
+            lengths = (ends - begins)[pick]
+            text = data[ragged.expand(begins[pick], lengths)].tobytes()
             offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            cells = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
-            at = pa.array(row)
-            columns = [batch.column("doc_id").take(at), batch.column("text_key").take(at), pa.array(begins - bounds[row])]
-            columns += [pa.array(keys.view(np.int64)), pa.array(names.view(np.int64)), cells]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "begin", "anchor", "name", "stretch"])
+            cells = pa.Array.from_buffers(pa.binary(), len(pick), [None, pa.py_buffer(offsets), pa.py_buffer(text)])
+            yield pa.RecordBatch.from_arrays([pa.array(docs[pick]), pa.array(keys[pick]), cells], ["least", "anchor", "stretch"])
 
-    kinds = "doc_id long, text_key long, begin long, anchor long, name long, stretch binary"
-    return firsts.select("doc_id", "text_key", "text", "anchors").mapInArrow(cut, kinds)
+    if distinct:
+        return firsts.select("doc_id", "text").mapInArrow(cut, "least long, anchor int, stretch binary")
+    kinds = "doc_id long, text_key long, begin long, anchor int, name long"
+    return firsts.select("doc_id", "text_key", "text").mapInArrow(cut, kinds)
 
 
 def _first_owners(table: pa.Table) -> pa.Table:
@@ -173,11 +207,17 @@ def _first_owners(table: pa.Table) -> pa.Table:
 
     An anchor's only stretch is the same in all its documents and needs no comparison.
     """
-    anchor = np.array(table.column("anchor"), np.int64)
-    _, group, members = np.unique(anchor, return_inverse=True, return_counts=True)
+    text, bounds = ragged.text_bytes(table.column("stretch").combine_chunks())
+    names = ragged.span_hashes(ragged.prefix_hashes(text), bounds[:-1], bounds[1:])
+    anchor = np.array(table.column("anchor"), np.int32)
+    order = np.lexsort((np.array(table.column("least"), np.int64), names, anchor))
+    new = (names[order][1:] != names[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
+    order = order[np.append(True, new)]
+    table = table.take(pa.array(order)).append_column("name", pa.array(names[order].view(np.int64)))
+    _, group, members = np.unique(anchor[order], return_inverse=True, return_counts=True)
     alone = members[group] == 1
     lone = table.filter(pa.array(alone))
-    ends = np.maximum(np.array(pc.binary_length(lone.column("stretch")), np.int64) - LENGTH, 0)
+    ends = np.array(pc.binary_length(lone.column("stretch")), np.int64) - LENGTH
     columns = [lone.column("anchor"), lone.column("name"), pa.array(np.zeros(len(ends), np.int64)), pa.array(ends), lone.column("least")]
     lone = pa.table(columns, RUNS)
     return lone if alone.all() else pa.concat_tables([lone, _sorted_owners(table.filter(pa.array(~alone)))])
@@ -243,17 +283,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     total = owners.agg(F.sum("size")).first()[0] or 0
     parts = 1 + total // PART_BYTES
-    found = settled(_shared_anchors(firsts, parts))
-    # At most one for every FREQUENT anchors of the texts.
-    often = found.where("doc_id is null").select("frequent").first()
-    frequent = np.array(often.frequent if often else [], np.int64)
-    shared = found.where("doc_id is not null").select("doc_id", "anchors")
-    stretches = _stretches(firsts.join(small(shared, width=1 + F.size("anchors") / 8), "doc_id"), frequent, parts)
-    distinct = stretches.groupBy("anchor", "name").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.first("stretch").alias("stretch"))
-    blocks = 1 + shared.select(F.sum(F.size("anchors"))).first()[0] // BLOCK_STRETCHES if shared.count() else 1
-    block = F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")
-    owned = distinct.groupBy(block).applyInArrow(_first_owners, "anchor long, name long, first long, last long, owner long")
-    repeated = stretches.drop("stretch").join(owned, ["anchor", "name"]).where("owner < doc_id")
+    bits, sizes, frequent, occurrences = _shared_anchors(firsts, parts)
+    shared = docs.sparkSession.sparkContext.broadcast((bits, sizes, frequent))
+    block = F.pmod(F.xxhash64("anchor"), F.lit(1 + occurrences // BLOCK_STRETCHES)).alias("block")
+    owned = _stretches(firsts, shared, distinct=True).groupBy(block).applyInArrow(_first_owners, "anchor int, name long, first long, last long, owner long")
+    repeated = _stretches(firsts, shared, distinct=False).join(owned, ["anchor", "name"]).where("owner < doc_id")
     span = F.struct((F.col("begin") + F.col("first")).alias("start"), (F.col("begin") + F.col("last") + LENGTH).alias("end"))
     spans = repeated.groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("spans"))
     spans = spans.mapInArrow(_united, f"doc_id long, text_key long, spans {SPANS}")
@@ -261,6 +295,24 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return spans.select("doc_id", "text_key", F.lit(False).alias("copied"), "spans").unionByName(whole)
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text compressed, with its size."""
+    codec = pa.Codec("zstd", compression_level=1)
+    for batch in batches:
+        data, bounds = ragged.text_bytes(batch.column("text"))
+        cells = [codec.compress(data[a:b], asbytes=True) for a, b in zip(bounds, bounds[1:])]
+        columns = [batch.column("doc_id"), batch.column("text_key"), pa.array(np.diff(bounds)), pa.array(cells, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "size", "text"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that ``_packed`` compressed, a slice of rows at a time."""
+    codec = pa.Codec("zstd")
+    for batch in ragged.chunks(batches, size=SLICE_BYTES):
+        cells = [codec.decompress(t, n, asbytes=True) for t, n in zip(batch.column("text").to_pylist(), batch.column("size").to_pylist())]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(cells, pa.binary()))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every row of ``docs``.
 
@@ -271,12 +323,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     each other.
     """
     spans = settled(repeated_spans(docs))
-    rows = texts(docs).withColumn("text_key", F.xxhash64("text")).join(
-        small(spans, width=1 + F.greatest(F.size("spans"), F.lit(0))), ["doc_id", "text_key"], "left"
-    )
+    rows = texts(docs).withColumn("text_key", F.xxhash64("text")).withColumn("size", F.lit(0))
+    hinted = small(spans, width=1 + F.greatest(F.size("spans"), F.lit(0)))
+    shuffled = hinted is spans
+    if shuffled:
+        # The texts have to move, and take less than half their size when compressed one by one.
+        rows = rows.mapInArrow(_packed, "doc_id long, text_key long, size long, text binary")
+    rows = rows.join(hinted, ["doc_id", "text_key"], "left")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.chunks(batches, size=SLICE_BYTES):
+        for batch in ragged.chunks(_unpacked(batches) if shuffled else batches, size=SLICE_BYTES):
             data, bounds = ragged.text_bytes(batch.column("text"))
             found = []
             for a, b, copied, spans in zip(bounds, bounds[1:], batch.column("copied").to_pylist(), batch.column("spans").to_pylist()):
@@ -295,4 +351,4 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names)
 
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
-    return rows.select("doc_id", "text", "copied", "spans").mapInArrow(remove, kinds)
+    return rows.select("doc_id", "size", "text", "copied", "spans").mapInArrow(remove, kinds)
