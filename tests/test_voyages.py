@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import math
+import re
 
 import pytest
 
@@ -58,3 +59,23 @@ def test_meetings_across_midnight_180_degrees_and_the_pole(spark):
     ]
     found = close_encounters(spark.createDataFrame([(*r, 0.0) for r in rows], FIXES)).collect()
     assert sorted((r.mmsi_a, r.mmsi_b, r.meetings) for r in found) == [(1, 2, 1), (2, 3, 1), (4, 5, 1)]
+
+
+def test_pairs_of_fixes_never_move(spark):
+    """Fixes are dealt once by cube; after that only pairs of vessels with their totals move."""
+    plan = close_encounters(spark.createDataFrame([(1, None, 0.0, 0.0, 0.0)], FIXES))._jdf.queryExecution().executedPlan().toString()
+    keys = {tuple(re.findall(r"(\w+)#", k)) for k in re.findall(r"hashpartitioning\(([^)]*)\)", plan)}
+    assert {k for k in keys if len(k) > 1 and k[0] != "mmsi"} == {("x", "y", "z", "t"), ("mmsi_a", "mmsi_b")}
+
+
+def test_many_fixes_in_one_cube_meet_as_by_force(spark):
+    """Three vessels close together for hours, one of which sends most fixes."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [(m, start + dt.timedelta(minutes=k * step), 50 + (k * m % 7) / 60, 3 + (k % 5) / 60) for m, step, n in ((1, 1, 200), (2, 17, 12), (3, 29, 7)) for k in range(n)]
+    met = {}
+    for a, b in itertools.product(rows, repeat=2):
+        h = math.sin(math.radians(b[2] - a[2]) / 2) ** 2 + math.cos(math.radians(a[2])) * math.cos(math.radians(b[2])) * math.sin(math.radians(b[3] - a[3]) / 2) ** 2
+        if a[0] < b[0] and abs(a[1] - b[1]) <= dt.timedelta(minutes=30) and 2 * 6371.0088 * math.asin(math.sqrt(h)) <= 5:
+            met[a[0], b[0]] = met.get((a[0], b[0]), 0) + 1
+    found = close_encounters(spark.createDataFrame([(*r, 0.0) for r in rows], FIXES)).collect()
+    assert len(met) == 3 and {(r.mmsi_a, r.mmsi_b): r.meetings for r in found} == met

@@ -2,8 +2,8 @@
 
 Fixes are put into cubes of space and time. Straight lines through the earth
 are never longer than the way over it, so cubes have no trouble at 180° or the
-poles. Vessels that share a cube are paired first, and only then their fixes:
-the many fixes of one busy vessel are never compared with each other.
+poles. A fix meets the other vessels of its cube first, and only then their
+fixes: the many fixes of one busy vessel are never compared with each other.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from wakeline.functions.geo import EARTH_RADIUS_KM, haversine_km
 ENCOUNTER_KM = 5.0
 ENCOUNTER_MINUTES = 30.0
 # Cubes are this many times as wide as the limits: wider ones copy fewer fixes but compare more.
-CUBE_WIDTH = 2
+CUBE_WIDTH = 4
 CUBE = ("x", "y", "z", "t")
 
 
@@ -51,12 +51,10 @@ def close_encounters(
     for c in CUBE:
         near = near.withColumn(c, F.explode(c))
 
-    present = own.select(F.col("mmsi").alias("mmsi_a"), *CUBE).distinct()
-    visiting = near.select(F.col("mmsi").alias("mmsi_b"), *CUBE).distinct()
-    pairs = present.join(visiting, list(CUBE)).where("mmsi_a < mmsi_b")
-    met = pairs.join(own.withColumnRenamed("mmsi", "mmsi_a"), ["mmsi_a", *CUBE]).join(
-        near.withColumnRenamed("mmsi", "mmsi_b"), ["mmsi_b", *CUBE]
-    )
+    # Dealt by cube alone, a vessel's fixes are listed and met where they are, and pairs of fixes never move.
+    listed = near.repartition(*CUBE).groupBy(F.col("mmsi").alias("mmsi_b"), *CUBE).agg(F.collect_list("b").alias("listed"))
+    met = own.withColumnRenamed("mmsi", "mmsi_a").join(listed, list(CUBE)).where("mmsi_a < mmsi_b")
+    met = met.select("mmsi_a", "a", "mmsi_b", F.explode("listed").alias("b"))
     apart = F.abs(F.unix_micros("a.ts") - F.unix_micros("b.ts"))
     met = met.where(apart <= F.lit(int(max_minutes * 60_000_000)))
     met = met.withColumn("km", haversine_km("a.lat", "a.lon", "b.lat", "b.lon")).where(F.col("km") <= max_km)
