@@ -16,8 +16,9 @@ JOB_MODULES = (preparation, archive, fleet, tracks, search, layers, areas, recei
 def _is_job(fn) -> bool:
     if not inspect.isfunction(fn) or fn.__name__.startswith("_"):
         return False
-    params = list(inspect.signature(fn).parameters)
-    return params[:2] == ["spark", "tables_dir"]
+    signature = inspect.signature(fn)
+    # Helpers that name a folder take the same two parameters, but return no table.
+    return list(signature.parameters)[:2] == ["spark", "tables_dir"] and signature.return_annotation in (DataFrame, "DataFrame")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
