@@ -68,6 +68,36 @@ def test_pairs_of_fixes_never_move(spark):
     assert {k for k in keys if len(k) > 1 and k[0] != "mmsi"} == {("x", "y", "z", "t"), ("mmsi_a", "mmsi_b")}
 
 
+def test_fixes_are_dealt_once_for_both_vessels_of_a_pair(spark):
+    """Both sides of the meeting read the same shuffled fixes, from one pass over the reports."""
+    start = dt.datetime(2026, 3, 1)
+    rows = [(m, start + dt.timedelta(minutes=m), 50.0, 3.0, 0.0) for m in range(50)]
+    found = close_encounters(spark.createDataFrame(rows, FIXES))
+    assert len(found.collect()) == sum(b - a <= 30 for a, b in itertools.combinations(range(50), 2))
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in plan and len(re.findall(r"- Exchange hashpartitioning\(x#", plan)) == 1
+
+
+def test_odd_fixes_meet_nobody_and_repeated_ones_meet_once(spark):
+    noon = dt.datetime(2026, 3, 1, 12)
+    rows = [(1, noon, 50.0, 3.0), (2, noon, 50.0, 3.0), (2, noon, 50.0, 3.0), (1, noon, 0.0, 0.0), (2, noon, -0.0, -0.0), (2, noon, 0.0, 0.0)]
+    rows += [(None, noon, 50.0, 3.0), (3, None, 50.0, 3.0), (4, noon, None, 3.0), (5, noon, 50.0, float("nan"))]
+    found = close_encounters(spark.createDataFrame([(*r, 0.0) for r in rows], FIXES)).collect()
+    assert [tuple(r) for r in found] == [(1, 2, 2, 0.0, noon, noon)]
+    assert close_encounters(spark.createDataFrame([], FIXES)).collect() == []
+
+
+@pytest.mark.parametrize("max_km, max_minutes", [(0.5, 2.0), (5.0, 30.0), (40.0, 200.0)])
+def test_each_meeting_counts_once_wherever_cubes_end(spark, max_km, max_minutes):
+    """Two vessels sail side by side through many cubes, within half of either limit."""
+    start = dt.datetime(2026, 3, 1)
+    way = [(start + dt.timedelta(minutes=k * max_minutes * 3), -60 + k / 2, 170 + k * 0.7) for k in range(200)]
+    beside = [(ts + dt.timedelta(minutes=max_minutes / 2), lat + max_km / 250, lon) for ts, lat, lon in way]
+    rows = [(m, ts, lat, (lon + 180) % 360 - 180, 0.0) for m, fixes in ((1, way), (2, beside)) for ts, lat, lon in fixes]
+    found = close_encounters(spark.createDataFrame(rows, FIXES), max_km, max_minutes).collect()
+    assert [(r.mmsi_a, r.mmsi_b, r.meetings) for r in found] == [(1, 2, 200)]
+
+
 def test_many_fixes_in_one_cube_meet_as_by_force(spark):
     """Three vessels close together for hours, one of which sends most fixes."""
     start = dt.datetime(2026, 3, 1)

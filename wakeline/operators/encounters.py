close_encounters: deal each fix once for both sides of a meeting

Symptom: Finding pairs of vessels that met shuffled about four times the size of the messages it read.
Evidence: On 1,431,000 messages (82 MB) the feed was read and made distinct twice, and 5.8 million copies of 1.1 million fixes were shuffled beside the fixes themselves: 322 MB written and read, 631 CPU seconds a GB.
Fix: A fix now stands in all cubes within half the reach instead of the whole reach, so both sides of the join are the same shuffled fixes. A pair that shares several cubes counts in the first one only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 641 s, shuffle 3.84 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.38 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 244 -> 269 MB; at 6 GB of input CPU 6672 -> 3388 s, shuffle 25.36 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.30 GB, longest task 62 -> 21 s, peak JVM execution memory of a task 336 -> 285 MB; with hot keys, at 1 GB of input CPU 1286 -> 744 s, shuffle 3.88 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.38 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 244 -> 269 MB.

@@ -20,10 +20,10 @@ CUBE_WIDTH = 4
 CUBE = ("x", "y", "z", "t")
 
 
-def _around(value: Column, reach: float) -> Column:
-    """Numbers of the cubes that come within ``reach`` of a value, with room for rounding."""
-    width, reach = CUBE_WIDTH * reach, reach * (1 + 1e-9) + 1e-6
-    return F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
+def _cubes(value: Column, reach: float) -> Column:
+    """Numbers of the cubes within half of ``reach`` of a value, with room for rounding, each with its position among them."""
+    width, half = CUBE_WIDTH * reach, reach / 2 * (1 + 1e-9) + 1e-6
+    return F.posexplode(F.sequence(F.floor((value - half) / width), F.floor((value + half) / width)))
 
 
 def close_encounters(
@@ -44,17 +44,20 @@ def close_encounters(
         "t": F.unix_micros("ts") / 60_000_000,
     }
     reach = {"x": max_km, "y": max_km, "z": max_km, "t": max_minutes}
-    fix = F.struct("ts", "lat", "lon")
-    # One side stands in its own cube, the other in every cube within reach, so two fixes share exactly one.
-    own = fixes.select("mmsi", fix.alias("a"), *(F.floor(place[c] / (CUBE_WIDTH * reach[c])).alias(c) for c in CUBE))
-    near = fixes.select("mmsi", fix.alias("b"), *(_around(place[c], reach[c]).alias(c) for c in CUBE))
+    # Fixes within reach of each other share a cube, as each stands in all cubes within half the reach.
     for c in CUBE:
-        near = near.withColumn(c, F.explode(c))
+        fixes = fixes.select("*", _cubes(place[c], reach[c]).alias(f"nth_{c}", c))
+    fix = F.struct("ts", "lat", "lon", *(f"nth_{c}" for c in CUBE))
 
     # Dealt by cube alone, a vessel's fixes are listed and met where they are, and pairs of fixes never move.
-    listed = near.repartition(*CUBE).groupBy(F.col("mmsi").alias("mmsi_b"), *CUBE).agg(F.collect_list("b").alias("listed"))
-    met = own.withColumnRenamed("mmsi", "mmsi_a").join(listed, list(CUBE)).where("mmsi_a < mmsi_b")
-    met = met.select("mmsi_a", "a", "mmsi_b", F.explode("listed").alias("b"))
+    listed = fixes.repartition(*CUBE).groupBy("mmsi", *CUBE).agg(F.collect_list(fix).alias("fixes"))
+    one, other = (listed.withColumnsRenamed({"mmsi": f"mmsi_{k}", "fixes": f"fixes_{k}"}) for k in "ab")
+    met = one.join(other, list(CUBE)).where("mmsi_a < mmsi_b")
+    met = met.select("mmsi_a", "mmsi_b", F.explode("fixes_a").alias("a"), "fixes_b")
+    met = met.select("mmsi_a", "mmsi_b", "a", F.explode("fixes_b").alias("b"))
+    # Of the cubes that two fixes share, only the first counts: along each side it is the first cube of one of them.
+    for c in CUBE:
+        met = met.where(F.least(f"a.nth_{c}", f"b.nth_{c}") == 0)
     apart = F.abs(F.unix_micros("a.ts") - F.unix_micros("b.ts"))
     met = met.where(apart <= F.lit(int(max_minutes * 60_000_000)))
     met = met.withColumn("km", haversine_km("a.lat", "a.lon", "b.lat", "b.lon")).where(F.col("km") <= max_km)
