close_encounters: keep the lists of fixes small

Symptom: On 14,310,000 messages a task that matches fixes took up to 185 MB of Spark's memory, more than the 156 MB before fixes were dealt once for both sides.
Evidence: Each listed fix carried four numbers that only say whether its cube is the first along each side, as much room as its time and place.
Fix: One number with a bit for each side takes their place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 641 s, shuffle 3.84 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.38 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 244 -> 269 MB; at 6 GB of input CPU 6672 -> 3388 s, shuffle 25.36 -> 12.25 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 2.30 GB, longest task 62 -> 21 s, peak JVM execution memory of a task 336 -> 285 MB; with hot keys, at 1 GB of input CPU 1286 -> 744 s, shuffle 3.88 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.38 GB, longest task 39 -> 16 s, peak JVM execution memory of a task 244 -> 269 MB.

@@ -45,9 +45,12 @@ def close_encounters(
     }
     reach = {"x": max_km, "y": max_km, "z": max_km, "t": max_minutes}
     # Fixes within reach of each other share a cube, as each stands in all cubes within half the reach.
-    for c in CUBE:
-        fixes = fixes.select("*", _cubes(place[c], reach[c]).alias(f"nth_{c}", c))
-    fix = F.struct("ts", "lat", "lon", *(f"nth_{c}" for c in CUBE))
+    # ``later`` has a bit for each side along which a cube is not the first of its fix.
+    fixes = fixes.withColumn("later", F.lit(0))
+    for bit, c in enumerate(CUBE):
+        fixes = fixes.select("*", _cubes(place[c], reach[c]).alias("nth", c))
+        fixes = fixes.withColumn("later", F.col("later") + F.when(F.col("nth") > 0, 2**bit).otherwise(0)).drop("nth")
+    fix = F.struct("ts", "lat", "lon", "later")
 
     # Dealt by cube alone, a vessel's fixes are listed and met where they are, and pairs of fixes never move.
     listed = fixes.repartition(*CUBE).groupBy("mmsi", *CUBE).agg(F.collect_list(fix).alias("fixes"))
@@ -56,8 +59,7 @@ def close_encounters(
     met = met.select("mmsi_a", "mmsi_b", F.explode("fixes_a").alias("a"), "fixes_b")
     met = met.select("mmsi_a", "mmsi_b", "a", F.explode("fixes_b").alias("b"))
     # Of the cubes that two fixes share, only the first counts: along each side it is the first cube of one of them.
-    for c in CUBE:
-        met = met.where(F.least(f"a.nth_{c}", f"b.nth_{c}") == 0)
+    met = met.where(F.col("a.later").bitwiseAND(F.col("b.later")) == 0)
     apart = F.abs(F.unix_micros("a.ts") - F.unix_micros("b.ts"))
     met = met.where(apart <= F.lit(int(max_minutes * 60_000_000)))
     met = met.withColumn("km", haversine_km("a.lat", "a.lon", "b.lat", "b.lon")).where(F.col("km") <= max_km)
